@@ -432,3 +432,29 @@ def stratified_split(
 def accuracy(df: DataFrame, label: str = "Cluster", predicted: str = "Predicted") -> Column:
     """Aggregate: share of rows whose prediction equals the label."""
     return F.avg((F.col(label).cast("int") == F.col(predicted).cast("int")).cast("double"))
+
+
+def tree_holdout(split: DataFrame, label: str = "Cluster") -> DataFrame:
+    """Fit a segment tree on the 'train' part of ``split`` and score the
+    'test' part: one row of train rows, test rows and test accuracy."""
+    train = split.where(F.col("part") == "train")
+    test = split.where(F.col("part") == "test")
+    fit = fit_tree(train, label=label)
+    scored = predict_tree(fit, test)
+    counts = split.agg(
+        F.count_if(F.col("part") == "train").cast("long").alias("train_rows"),
+        F.count_if(F.col("part") == "test").cast("long").alias("test_rows"),
+    )
+    return counts.crossJoin(scored.agg(accuracy(scored, label=label).alias("accuracy")))
+
+
+def k_sweep(features: DataFrame, ks: Sequence[int] = (2, 3, 4, 5), columns: Sequence[str] = FEATURES) -> DataFrame:
+    """Within-cluster sum of squares and silhouette of k-means on the given
+    (unscaled) features for each k; one small row per k."""
+    spark = features.sparkSession
+    rows = []
+    for k in ks:
+        fit = kmeans(features, k=k, columns=columns, order_by=None)
+        sil = silhouette(fit.labels, columns=columns).first()["silhouette"]
+        rows.append((int(k), float(fit.wcss), None if sil is None else float(sil)))
+    return spark.createDataFrame(rows, "k int, wcss double, silhouette double")

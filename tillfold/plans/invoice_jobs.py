@@ -148,13 +148,7 @@ def standin_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kmeans_sweep(spark: SparkSession, tables_dir: str, ks=(2, 3, 4, 5)) -> DataFrame:
     """WCSS and silhouette of k-means on unscaled RFM for each k."""
     features = _clusterable(spark, tables_dir).persist()
-    rows = []
-    for k in ks:
-        fit = S.kmeans(features, k=k, order_by=None)
-        sil = S.silhouette(fit.labels).first()["silhouette"]
-        rows.append((int(k), float(fit.wcss), None if sil is None else float(sil)))
-    features.unpersist()
-    return spark.createDataFrame(rows, "k int, wcss double, silhouette double")
+    return S.k_sweep(features, ks)
 
 
 def standin_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,19 +169,7 @@ def standin_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def standin_tree_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     split = S.stratified_split(labelled_customers(spark, tables_dir)).persist()
-    return tree_holdout_of(split)
-
-
-def tree_holdout_of(split: DataFrame) -> DataFrame:
-    train = split.where(F.col("part") == "train")
-    test = split.where(F.col("part") == "test")
-    fit = S.fit_tree(train)
-    scored = S.predict_tree(fit, test)
-    counts = split.agg(
-        F.count_if(F.col("part") == "train").cast("long").alias("train_rows"),
-        F.count_if(F.col("part") == "test").cast("long").alias("test_rows"),
-    )
-    return counts.crossJoin(scored.agg(S.accuracy(scored).alias("accuracy")))
+    return S.tree_holdout(split)
 
 
 # ---------------------------------------------------------------- baskets
