@@ -28,6 +28,16 @@ from pyspark.sql import functions as F
 
 from tillfold.functions.dates import as_invoice_time
 from tillfold.operators.columns import with_total_amount
+from tillfold.plans.invoice_jobs import AMOUNT_SQL, INVOICE_TIME_SQL
+
+# DuckDB SQL stating the table after every batch is merged once, over a
+# view of the invoice lines.
+CUSTOMER_TABLE_SQL = f"""
+SELECT CustomerID, max(t) AS last_purchase, count(*) AS Frequency, coalesce(sum(amount), 0.0) AS Monetary
+FROM (SELECT CustomerID, {INVOICE_TIME_SQL} AS t, {AMOUNT_SQL} AS amount FROM invoice_lines)
+WHERE CustomerID IS NOT NULL
+GROUP BY CustomerID
+"""
 
 CUSTOMER_SCHEMA = "CustomerID bigint, last_purchase timestamp_ntz, Frequency bigint, Monetary double"
 

@@ -22,6 +22,73 @@ from tillfold.plans.cleaning import IGNORE, clean_invoice_lines
 from tillfold.session import new_work_path, read_table, write_and_reload
 
 MIN_SUPPORT = 0.05
+
+# DuckDB SQL stating what several jobs return, over a view per table. The
+# invoice time: trimmed text read as yyyy-MM-dd HH:mm:ss or M/d/yyyy H:mm.
+INVOICE_TIME_SQL = """CASE
+  WHEN regexp_matches(regexp_replace(InvoiceDate, '^\\s+|\\s+$', '', 'g'),
+                      '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+    THEN try_strptime(regexp_replace(InvoiceDate, '^\\s+|\\s+$', '', 'g'), '%Y-%m-%d %H:%M:%S')
+  WHEN regexp_matches(regexp_replace(InvoiceDate, '^\\s+|\\s+$', '', 'g'),
+                      '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$')
+    THEN try_strptime(regexp_replace(InvoiceDate, '^\\s+|\\s+$', '', 'g'), '%m/%d/%Y %H:%M')
+END"""
+# Line amount: quantity times price, null when either is null or NaN.
+AMOUNT_SQL = "CASE WHEN isnan(UnitPrice) THEN NULL ELSE Quantity * UnitPrice END"
+
+TOTAL_AMOUNT_SQL = f"SELECT *, {AMOUNT_SQL} AS TotalAmount FROM invoice_lines"
+
+DROP_DUPLICATES_SQL = "SELECT DISTINCT * FROM invoice_lines"
+
+DAILY_SALES_SQL = f"""
+SELECT CAST(t AS DATE) AS Date, coalesce(sum(amount), 0.0) AS Sales
+FROM (SELECT {INVOICE_TIME_SQL} AS t, {AMOUNT_SQL} AS amount FROM invoice_lines)
+WHERE t IS NOT NULL
+GROUP BY 1
+"""
+
+RFM_SQL = f"""
+WITH lines AS (SELECT CustomerID, {INVOICE_TIME_SQL} AS t, {AMOUNT_SQL} AS amount FROM invoice_lines),
+snap AS (SELECT max(t) + INTERVAL 1 DAY AS snapshot FROM lines)
+SELECT CustomerID,
+       CAST(CASE WHEN max(t) IS NOT NULL
+                 THEN greatest(floor((epoch_us(snapshot) - epoch_us(max(t))) / 86400000000.0), 1) END AS BIGINT)
+         AS Recency,
+       count(*) AS Frequency,
+       coalesce(sum(amount), 0.0) AS Monetary
+FROM lines, snap
+WHERE CustomerID IS NOT NULL
+GROUP BY CustomerID, snapshot
+"""
+
+BASKETS_SQL = """
+SELECT InvoiceNo, list_sort(list(ProductName) FILTER (WHERE qty >= 1)) AS items
+FROM (SELECT InvoiceNo, ProductName, coalesce(sum(Quantity), 0) AS qty
+      FROM invoice_lines WHERE InvoiceNo IS NOT NULL AND ProductName IS NOT NULL
+      GROUP BY 1, 2)
+GROUP BY InvoiceNo
+"""
+
+FILL_CALENDAR_SQL = f"""
+WITH daily AS ({DAILY_SALES_SQL}),
+bounds AS (SELECT min(Date) AS lo, max(Date) AS hi FROM daily),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS Date, lo
+         FROM bounds WHERE lo IS NOT NULL)
+SELECT days.Date, coalesce(daily.Sales, 0.0) AS Sales, CAST(days.Date - days.lo AS BIGINT) AS DayIndex
+FROM days LEFT JOIN daily ON days.Date = daily.Date
+"""
+
+SEGMENT_PROFILE_SQL = f"""
+WITH rfm AS ({RFM_SQL}),
+labelled AS (
+  SELECT *, CAST(CASE WHEN Recency > 365 THEN 0 WHEN Frequency < 40 THEN 1 ELSE 2 END AS INTEGER) AS Cluster
+  FROM rfm WHERE Recency IS NOT NULL)
+SELECT Cluster, count(*) AS customers,
+       round_even(avg(Recency), 1) AS Recency,
+       round_even(avg(Frequency), 1) AS Frequency,
+       round_even(avg(Monetary), 1) AS Monetary
+FROM labelled GROUP BY Cluster
+"""
 MIN_CONFIDENCE = 0.2
 PERIODS = 30
 
