@@ -41,13 +41,26 @@ def _timestamp(s: Column, pattern: str, order: tuple[int, ...]) -> Column:
 def parse_invoice_time(c: Column) -> Column:
     """Till time: ISO ``yyyy-MM-dd HH:mm:ss`` or month-first ``M/d/yyyy H:mm``.
 
-    Already-typed timestamps pass through as ``timestamp_ntz``.
+    Each shape is matched once; the ISO fields then sit at fixed offsets and
+    the month-first fields are split on their separators, so no capture
+    group is re-matched per field.
     """
     s = strip_ws(c)
-    return F.coalesce(
-        _timestamp(s, ISO_DATETIME, (1, 2, 3, 4, 5, 6)),
-        _timestamp(s, MONTH_FIRST_DATETIME, (3, 1, 2, 4, 5, 0)),
+
+    def at(pos: int, n: int) -> Column:
+        return F.substring(s, pos, n).try_cast("int")
+
+    iso = F.try_make_timestamp_ntz(at(1, 4), at(6, 2), at(9, 2), at(12, 2), at(15, 2), at(18, 2).cast("decimal(8,6)"))
+    parts = F.split(s, "[/ :]")
+    month_first = F.try_make_timestamp_ntz(
+        parts[2].try_cast("int"),
+        parts[0].try_cast("int"),
+        parts[1].try_cast("int"),
+        parts[3].try_cast("int"),
+        parts[4].try_cast("int"),
+        F.lit(0).cast("decimal(8,6)"),
     )
+    return F.when(s.rlike(ISO_DATETIME), iso).when(s.rlike(MONTH_FIRST_DATETIME), month_first)
 
 
 def as_invoice_time(c: Column, dtype) -> Column:

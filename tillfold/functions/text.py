@@ -5,22 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode whitespace, tabs and no-break spaces included.
-EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
-# A value that is empty or holds only Unicode whitespace.
-BLANK = r"(?U)^\s*$"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form
+# feed, carriage return, space, next line, no-break space, ogham space mark,
+# U+2000 to U+200A (en quad to hair space), line separator, paragraph
+# separator, narrow no-break space, medium mathematical space, ideographic
+# space.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 # Runs of cased letters (upper, lower, title case) and runs of everything else.
 CASED_RUNS = r"([\p{Lu}\p{Ll}\p{Lt}]+|[^\p{Lu}\p{Ll}\p{Lt}]+)"
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove surrounding Unicode whitespace; inner whitespace is kept."""
-    return F.regexp_replace(c, EDGE_WHITESPACE, "")
+    """Remove surrounding Unicode whitespace; inner whitespace is kept.
+
+    A character-set trim, so no regular expression runs per row.
+    """
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def is_blank(c: Column) -> Column:
     """True for empty or whitespace-only text, null for null."""
-    return c.rlike(BLANK)
+    return strip_ws(c) == F.lit("")
 
 
 def title_case(c: Column) -> Column:

@@ -9,7 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One Parquet table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread_small_scan(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has task slots.
+
+    A small table stored as one file with one row group is read by a single
+    task, and every row-wise step after it (text parsing, cleaning) would
+    then run on one core. Such a scan is redistributed round-robin, which
+    costs one shuffle of a small table. Large tables have many more splits
+    than slots and are returned untouched, with no extra shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def shared_dir(spark: SparkSession) -> str:
