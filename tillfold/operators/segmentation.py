@@ -133,6 +133,26 @@ def _vectors(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(columns), outputCol="features").transform(df)
 
 
+# Rows per partition of a cached training table. Iterative fits run one job
+# per iteration or tree level, so a small table spread thin pays task start-up
+# on every pass; a large one still gets up to one partition per task slot.
+ROWS_PER_PARTITION = 250_000
+
+
+def cached_for_fitting(df: DataFrame) -> DataFrame:
+    """``df`` cached with its partition count sized to its row count."""
+    cached = df.persist()
+    n = cached.count()
+    slots = cached.sparkSession.sparkContext.defaultParallelism
+    wanted = max(1, min(slots, math.ceil(n / ROWS_PER_PARTITION)))
+    if cached.rdd.getNumPartitions() > wanted:
+        sized = cached.coalesce(wanted).persist()
+        sized.count()
+        cached.unpersist()
+        return sized
+    return cached
+
+
 def kmeans(
     features: DataFrame,
     k: int = 3,
@@ -151,7 +171,7 @@ def kmeans(
     point. Starts run as concurrent Spark jobs over one cached vector table.
     Clusters are renumbered by ascending centroid ``order_by``.
     """
-    data = _vectors(features, columns).select(*features.columns, "features").persist()
+    data = cached_for_fitting(_vectors(features, columns).select(*features.columns, "features"))
 
     def fit(s: int):
         model = KMeans(k=k, seed=s, maxIter=max_iter, tol=0.0, initMode="k-means||", featuresCol="features").fit(
@@ -268,7 +288,9 @@ def fit_tree(
     MLlib tries at most ``max_bins − 1`` thresholds per feature, taken from
     quantiles, rather than every midpoint.
     """
-    data = _vectors(train, columns).withColumn("__label", F.col(label).cast("double"))
+    # The fit makes one pass per tree level plus one for the bins; the
+    # training vectors are cached for those passes only.
+    data = cached_for_fitting(_vectors(train, columns).withColumn("__label", F.col(label).cast("double")))
     model = DecisionTreeClassifier(
         featuresCol="features",
         labelCol="__label",
@@ -277,6 +299,7 @@ def fit_tree(
         impurity="gini",
         seed=seed,
     ).fit(data)
+    data.unpersist()
     return TreeFit(model=model, columns=tuple(columns))
 
 

@@ -8,6 +8,7 @@ folder, so later branches read a written table instead of a long lineage.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -177,12 +178,19 @@ def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.rfm(lines_with_amount(spark, tables_dir))
 
 
+def customer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RFM rows kept in memory (spilling to disk) for the jobs that pass over
+    them several times: scaling, k-means starts, tree levels, splits. One row
+    per customer, so the cache grows with customers, not with lines."""
+    return customer_rfm(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _clusterable(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return customer_rfm(spark, tables_dir).where(F.col("Recency").isNotNull())
+    return customer_features(spark, tables_dir).where(F.col("Recency").isNotNull())
 
 
 def standardized_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
-    features = customer_rfm(spark, tables_dir)
+    features = customer_features(spark, tables_dir)
     return S.standardize_features(features)
 
 
@@ -201,7 +209,7 @@ def kmeans_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def labelled_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RFM rows with the threshold stand-in segments."""
-    return S.standin_segments(customer_rfm(spark, tables_dir))
+    return S.standin_segments(customer_features(spark, tables_dir))
 
 
 def standin_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
