@@ -15,6 +15,7 @@ below it, one Parquet table per step.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -223,6 +224,7 @@ def retail_batch_run(
     are the exported table, typed.
     """
     out_dir = out_dir.rstrip("/")
+    steps_dir = f"{out_dir}/steps"
     steps: dict[str, DataFrame] = {}
     skipped: list[str] = []
 
@@ -232,42 +234,58 @@ def retail_batch_run(
     cleaned = write_and_reload(result.rows, f"{out_dir}/cleaned")
     steps["cleaning_audit"] = result.audit_frame()
     result.release()
+    RunResult(rows=cleaned, steps=dict(steps)).write_steps(steps_dir)
     present = set(cleaned.columns)
 
-    if set(SEGMENT_COLUMNS) <= present:
+    def segmentation() -> dict[str, DataFrame]:
         seg = segment_customers(cleaned, k=k)
-        steps["customer_segments"] = seg.rows.select("CustomerID", "Recency", "Frequency", "Monetary", "Cluster")
-        steps["segment_tree"] = seg.rows.select("CustomerID", "Cluster", "Predicted")
-        steps.update(seg.steps)
-    else:
-        skipped.append("segmentation")
+        return {
+            "customer_segments": seg.rows.select("CustomerID", "Recency", "Frequency", "Monetary", "Cluster"),
+            "segment_tree": seg.rows.select("CustomerID", "Cluster", "Predicted"),
+            **seg.steps,
+        }
 
-    if set(BASKET_COLUMNS) <= present:
+    def rules() -> dict[str, DataFrame]:
         br = basket_rules(cleaned, min_support, min_confidence)
-        steps["association_rules"] = br.rows
-        steps.update(br.steps)
-    else:
-        skipped.append("basket_rules")
+        return {"association_rules": br.rows, **br.steps}
 
-    if set(FORECAST_COLUMNS) <= present:
+    def forecast() -> dict[str, DataFrame]:
         fc = revenue_forecast(cleaned, periods)
-        steps["sales_forecast"] = fc.rows
-        steps.update(fc.steps)
-    else:
-        skipped.append("forecast")
+        return {"sales_forecast": fc.rows, **fc.steps}
+
+    def scorecard() -> dict[str, DataFrame]:
+        return {"model_scorecard": model_scorecard(cleaned)}
+
+    branches = []
+    for name, needed, fn in (
+        ("segmentation", SEGMENT_COLUMNS, segmentation),
+        ("basket_rules", BASKET_COLUMNS, rules),
+        ("forecast", FORECAST_COLUMNS, forecast),
+        ("model_scorecard", (), scorecard),
+    ):
+        if set(needed) <= present:
+            branches.append(fn)
+        else:
+            skipped.append(name)
+
+    def run_branch(fn) -> dict[str, DataFrame]:
+        made = fn()
+        RunResult(rows=cleaned, steps=made).write_steps(steps_dir)
+        return made
+
+    # The branches only read the cleaned table, so they run as concurrent
+    # Spark jobs; each writes its own side tables when it finishes.
+    with ThreadPoolExecutor(max_workers=max(1, len(branches))) as pool:
+        for made in pool.map(run_branch, branches):
+            steps.update(made)
 
-    steps["model_scorecard"] = model_scorecard(cleaned)
-
-    run = RunResult(rows=cleaned, steps=steps, skipped=skipped)
-    run.write_steps(f"{out_dir}/steps")
     exported = export_rows(cleaned)
     write_csv(exported, f"{out_dir}/export_csv")
     if skipped:
         spark.createDataFrame([(s,) for s in skipped], "branch string").write.mode("overwrite").parquet(
             f"{out_dir}/skipped"
         )
-    run.rows = exported
-    return run
+    return RunResult(rows=exported, steps=steps, skipped=skipped)
 
 
 # ---------------------------------------------------------------- table entry points
