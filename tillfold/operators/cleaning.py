@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tillfold.functions.numbers import UNSIGNED_DECIMAL, nan_to_null
 from tillfold.functions.text import is_blank, strip_ws, title_case
+from tillfold.operators.quantiles import exact_quantiles
 
 NUMERIC_VOTE = 0.8
 
@@ -42,6 +43,11 @@ def _measure(df: DataFrame, name: str) -> Column:
     return nan_to_null(c) if _floating(df, name) else c
 
 
+def _measures(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Only ``columns``, each as a measure."""
+    return df.select(*[_measure(df, c).alias(c) for c in columns])
+
+
 def _replace(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
     """Replace columns in place, keeping column order."""
     return df.select(*[exprs[c].alias(c) if c in exprs else F.col(c) for c in df.columns])
@@ -140,17 +146,19 @@ def blank_to_null(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
 def column_medians(
     df: DataFrame, columns: Sequence[str], approx: bool = False, accuracy: int = 10000
 ) -> dict[str, float | None]:
-    """Median of each numeric column (NaN as null) in one aggregate.
+    """Median of each numeric column (NaN as null).
 
-    Exact medians interpolate between the two middle values. The approximate
-    form uses a bounded-memory quantile sketch with rank error 1/accuracy.
+    Exact medians interpolate between the two middle values and are found by
+    bracketed selection (see ``operators.quantiles``), so no task holds a
+    whole column. The approximate form is one aggregate of bounded-memory
+    quantile sketches with rank error 1/accuracy.
     """
     if not columns:
         return {}
-    if approx:
-        aggs = [F.percentile_approx(_measure(df, c), 0.5, accuracy).alias(c) for c in columns]
-    else:
-        aggs = [F.percentile(_measure(df, c), F.lit(0.5)).alias(c) for c in columns]
+    if not approx:
+        found = exact_quantiles(_measures(df, columns), columns, [0.5])
+        return {c: found[c][0] for c in columns}
+    aggs = [F.percentile_approx(_measure(df, c), 0.5, accuracy).alias(c) for c in columns]
     row = df.agg(*aggs).first()
     return {c: (None if row[c] is None else float(row[c])) for c in columns}
 
@@ -230,20 +238,20 @@ def iqr_fences(
 ) -> dict[str, tuple[float, float] | None]:
     """``(Q1 − k·IQR, Q3 + k·IQR)`` per column, from one aggregate.
 
-    Exact quartiles interpolate linearly (position p·(n − 1)); the
-    approximate form uses ``percentile_approx``.
+    Exact quartiles interpolate linearly (position p·(n − 1)) and are found
+    by bracketed selection; the approximate form uses ``percentile_approx``.
     """
     if not columns:
         return {}
-    probs = F.array(F.lit(0.25), F.lit(0.75))
     if approx:
-        aggs = [F.percentile_approx(_measure(df, c), probs, accuracy).alias(c) for c in columns]
+        probs = F.array(F.lit(0.25), F.lit(0.75))
+        row = df.agg(*[F.percentile_approx(_measure(df, c), probs, accuracy).alias(c) for c in columns]).first()
+        quartiles = {c: row[c] for c in columns}
     else:
-        aggs = [F.percentile(_measure(df, c), probs).alias(c) for c in columns]
-    row = df.agg(*aggs).first()
+        quartiles = exact_quantiles(_measures(df, columns), columns, [0.25, 0.75])
     out: dict[str, tuple[float, float] | None] = {}
     for c in columns:
-        q = row[c]
+        q = quartiles[c]
         if q is None or q[0] is None:
             out[c] = None
             continue
