@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillfold.functions.numbers import UNSIGNED_DECIMAL, nan_to_null
+from tillfold.functions.numbers import nan_to_null
 from tillfold.functions.text import is_blank, strip_ws, title_case
 from tillfold.operators.quantiles import exact_quantiles
 
@@ -87,8 +87,11 @@ def _sum_terms(terms: Sequence[Column]) -> Column:
 
 def numeric_text(c: Column) -> Column:
     """Digits and dots kept; the rest read when it is one decimal number."""
-    s = F.regexp_replace(c, r"[^0-9.]", "")
-    return F.when(s.rlike(UNSIGNED_DECIMAL), s.try_cast("double"))
+    s = F.regexp_replace(c, r"[^0-9.]+", "")
+    # Only digits and dots are left, so "at most one dot and some digit" is
+    # the unsigned decimal shape, checked without a second regex.
+    dots = F.length(s) - F.length(F.replace(s, F.lit("."), F.lit("")))
+    return F.when((dots <= 1) & (F.length(s) > dots), s.try_cast("double"))
 
 
 def numeric_votes(df: DataFrame, exclude: Iterable[str] = ()) -> dict[str, float]:
