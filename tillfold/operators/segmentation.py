@@ -2,7 +2,7 @@
 decision-tree explanations and a reproducible stratified split.
 
 Heavy work runs on Spark: RFM is one partially aggregated group-by, k-means
-and trees are MLlib fits, silhouette distances are computed by executors over
+runs all its starts in shared aggregate passes, trees are MLlib fits, silhouette distances are computed by executors over
 a sample whose size is capped, and the split ranks customers inside small
 (class, hash prefix) windows instead of one window per class.
 """
@@ -12,17 +12,16 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillfold.functions.dates import as_invoice_time
 from tillfold.functions.numbers import round_half_even
+from tillfold.operators.kmeans import assign, fit_kmeans
 from tillfold.session import new_work_path
 
 FEATURES = ("Recency", "Frequency", "Monetary")
@@ -161,35 +160,28 @@ def kmeans(
     seed: int = SEED,
     max_iter: int = 300,
     order_by: str | None = "Monetary",
-    parallel: int = 10,
 ) -> KMeansFit:
     """Euclidean k-means, best (lowest within-cluster sum of squares) of
-    ``n_init`` starts with seeds ``seed, seed + 1, ...``.
+    ``n_init`` k-means++ starts with seeds ``seed, seed + 1, ...``.
 
     Each start runs Lloyd iterations until no centroid moves (tolerance 0),
     so the result is converged: reassigning to the final centroids moves no
-    point. Starts run as concurrent Spark jobs over one cached vector table.
-    Clusters are renumbered by ascending centroid ``order_by``.
+    point. All starts share every pass over one cached feature table (see
+    ``operators.kmeans``). Clusters are renumbered by ascending centroid
+    ``order_by``.
     """
-    data = cached_for_fitting(_vectors(features, columns).select(*features.columns, "features"))
-
-    def fit(s: int):
-        model = KMeans(k=k, seed=s, maxIter=max_iter, tol=0.0, initMode="k-means||", featuresCol="features").fit(
-            data
-        )
-        return model, model.summary.trainingCost, s
-
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel, n_init))) as pool:
-        fits = list(pool.map(fit, [seed + i for i in range(n_init)]))
-    model, cost, best_seed = min(fits, key=lambda f: (f[1], f[2]))
-    centers = [list(map(float, c)) for c in model.clusterCenters()]
+    data = cached_for_fitting(features)
+    best = fit_kmeans(data, columns, k=k, n_init=n_init, seed=seed, max_iter=max_iter)
+    centers = best.centers
     idx = list(columns).index(order_by) if order_by in columns else None
     ranking = sorted(range(len(centers)), key=lambda i: (centers[i][idx] if idx is not None else 0.0, i))
     relabel = {old: new for new, old in enumerate(ranking)}
+    if not centers:
+        return KMeansFit(labels=data.withColumn("Cluster", F.lit(None).cast("int")), wcss=0.0, centers=[], seed=seed)
     mapping = F.create_map(*[F.lit(x) for kv in relabel.items() for x in kv])
-    scored = model.transform(data).withColumn("Cluster", mapping[F.col("prediction")].cast("int"))
-    labels = scored.drop("features", "prediction")
-    return KMeansFit(labels=labels, wcss=float(cost), centers=[centers[i] for i in ranking], seed=best_seed)
+    scored = assign(data, columns, centers, out="__nearest")
+    labels = scored.withColumn("Cluster", mapping[F.col("__nearest")].cast("int")).drop("__nearest")
+    return KMeansFit(labels=labels, wcss=float(best.cost), centers=[centers[i] for i in ranking], seed=best.seed)
 
 
 # ---------------------------------------------------------------- silhouette
