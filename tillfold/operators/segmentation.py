@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
@@ -467,9 +468,13 @@ def k_sweep(features: DataFrame, ks: Sequence[int] = (2, 3, 4, 5), columns: Sequ
     """Within-cluster sum of squares and silhouette of k-means on the given
     (unscaled) features for each k; one small row per k."""
     spark = features.sparkSession
-    rows = []
-    for k in ks:
+
+    def one(k: int) -> tuple:
         fit = kmeans(features, k=k, columns=columns, order_by=None)
         sil = silhouette(fit.labels, columns=columns).first()["silhouette"]
-        rows.append((int(k), float(fit.wcss), None if sil is None else float(sil)))
+        return (int(k), float(fit.wcss), None if sil is None else float(sil))
+
+    # Each fit is a chain of small jobs; the fits run side by side.
+    with ThreadPoolExecutor(max_workers=max(1, len(ks))) as pool:
+        rows = list(pool.map(one, ks))
     return spark.createDataFrame(rows, "k int, wcss double, silhouette double")
