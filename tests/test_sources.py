@@ -1,6 +1,7 @@
 import os
 
 from tillfold.plans import ingest_jobs as IJ
+from tillfold.sources import delimited as D
 from tillfold.sources.csv_export import BOM, read_csv_text, write_csv
 
 
@@ -45,3 +46,45 @@ def test_csv_export_round_trip_with_bom(spark, scratch):
     assert back.columns == ["id", "s", "x", "t"]
     got = sorted(tuple(r) for r in back.collect())
     assert got == [("1", "a,b", "1.5", None), ("2", 'say "hi"', None, "line\nbreak"), ("3", "", "2.0", "x")]
+
+
+def _expected_rejections(folder):
+    """Brute force: split every file with the csv module on its sniffed
+    delimiter and list over-long lines and clashing headers."""
+    import csv
+
+    out = set()
+    for name in sorted(os.listdir(folder)):
+        with open(os.path.join(folder, name), encoding="utf-8", newline="") as f:
+            lines = f.read().replace("\r\n", "\n").split("\n")
+        delim = next((d for d in ",;\t|" if d in lines[0]), ",")
+        header = next(csv.reader([lines[0]], delimiter=delim))
+        canon = [h.strip().lower() for h in header]
+        if len(set(canon)) < len(canon):
+            out.add((name, 1, D.CLASHING_HEADER, len(header), len(header)))
+        for no, line in enumerate(lines[1:], start=2):
+            if line == "":
+                continue
+            fields = next(csv.reader([line], delimiter=delim))
+            if len(fields) > len(header):
+                out.add((name, no, D.OVERLONG_LINE, len(fields), len(header)))
+    return out
+
+
+def test_feed_rejections_list_every_left_out_line_and_file(spark, scratch):
+    folder = os.path.join(scratch, "feed")
+    # Made-up shop drops for the test: a quoted delimiter that is not an extra
+    # field, blank and CRLF lines, two over-long rows, a header-only file and
+    # a clashing file that also has an over-long row.
+    _write(folder, "a.csv", 'InvoiceNo,ProductName,Quantity\r\n1,"Jam, strawberry",2\r\n2,Milk,1,9\r\n\r\n3,Eggs,4\r\n')
+    _write(folder, "b.csv", "invoiceno|quantity\n5|1|x|y\n6|2\n")
+    _write(folder, "c.csv", "Quantity;quantity\n1;2\n1;2;3\n")
+    _write(folder, "d.csv", "InvoiceNo,Quantity\n")
+    rows = IJ.feed_rejections(spark, folder).collect()
+    got = {(r["file_name"], r["line_no"], r["reason"], r["field_count"], r["header_count"]) for r in rows}
+    assert len(rows) == len(got)
+    assert got == _expected_rejections(folder)
+    assert (("a.csv", 3, D.OVERLONG_LINE, 4, 3)) in got
+    assert {r["line"] for r in rows if r["file_name"] == "b.csv"} == {"5|1|x|y"}
+    kept = {(r["file_name"], r["line_no"]) for r in IJ.ingest_feed(spark, folder).rows.collect()}
+    assert kept == {("a.csv", 2), ("a.csv", 5), ("b.csv", 3)}

@@ -45,6 +45,12 @@ def header_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return names.where("clash").select("file_name", "position", "raw_name", "canonical_name")
 
 
+def feed_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and files of ``folder`` the feed reader leaves out, with the
+    reason, so a shop can be told which of its rows were not loaded."""
+    return D.feed_rejections(D.read_text_files(spark, folder))
+
+
 @dataclass
 class FeedIngest:
     rows: DataFrame

@@ -64,24 +64,30 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     return whole.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text"))
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """Physical lines of each file with 1-based ``line_no``, plus the file's
-    header line, delimiter and header fields.
-
-    The header, delimiter and header fields are computed once per file,
-    before the lines are exploded, so they are copied to each line rather
-    than re-derived from the whole file text per line.
-    """
+def file_headers(files: DataFrame) -> DataFrame:
+    """Per file: its physical ``lines``, the ``header`` line, the sniffed
+    ``delim`` and the unquoted header field ``names``, one row per file."""
     split_lines = files.select("file_name", F.split(F.col("text"), "\r?\n").alias("lines"))
     headed = split_lines.select("file_name", "lines", F.element_at("lines", 1).alias("header"))
     sniffed = headed.select("file_name", "lines", "header", sniff_delimiter(F.col("header")).alias("delim"))
-    named = sniffed.select(
+    return sniffed.select(
         "file_name",
         "lines",
         "header",
         "delim",
         F.transform(split_fields(F.col("header"), F.col("delim")), lambda h: unquote(h)).alias("names"),
     )
+
+
+def file_lines(files: DataFrame) -> DataFrame:
+    """Physical lines of each file with 1-based ``line_no``, plus the file's
+    header line, delimiter and header fields.
+
+    The header, delimiter and header fields are computed once per file,
+    before the lines are exploded, so they are copied to each line rather
+    than re-derived from the whole file text per line.
+    """
+    named = file_headers(files)
     exploded = named.select("file_name", "header", "delim", "names", F.posexplode("lines").alias("pos", "line"))
     return exploded.select(
         "file_name",
@@ -96,16 +102,19 @@ def file_lines(files: DataFrame) -> DataFrame:
 def _parsed(lines: DataFrame, missing: Sequence[str]) -> DataFrame:
     """Data lines with their fields (missing tokens as null) and header names.
 
-    ``kept`` is false for lines with more fields than the header.
+    ``kept`` is false for lines with more fields than the header;
+    ``field_count`` is the number of fields on the line.
     """
     fields = split_fields(F.col("line"), F.col("delim"))
     tokens = list(missing)
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    split_data = data.select("file_name", "line_no", "names", fields.alias("fields"))
+    split_data = data.select("file_name", "line_no", "line", "names", fields.alias("fields"))
     return split_data.select(
         "file_name",
         "line_no",
+        "line",
         "names",
+        F.size("fields").alias("field_count"),
         F.transform("fields", lambda f: F.when(unquote(f).isin(tokens), None).otherwise(unquote(f))).alias("values"),
         (F.size("fields") <= F.size("names")).alias("kept"),
     )
@@ -141,8 +150,7 @@ def overlong_lines(files: DataFrame) -> DataFrame:
 def header_names(files: DataFrame) -> DataFrame:
     """Raw and canonical header names per file and position, with a flag
     for names that collide with another position of the same file."""
-    lines = file_lines(files).where(F.col("line_no") == 1)
-    names = lines.select("file_name", F.posexplode("names").alias("pos", "raw_name")).select(
+    names = file_headers(files).select("file_name", F.posexplode("names").alias("pos", "raw_name")).select(
         "file_name",
         (F.col("pos") + 1).cast("int").alias("position"),
         "raw_name",
@@ -177,6 +185,40 @@ def feed_rows(
     return out.withColumn("TotalAmount", read_decimal(F.col("Quantity")) * read_decimal(F.col("UnitPrice")))
 
 
+OVERLONG_LINE = "more fields than header"
+CLASHING_HEADER = "header names collide"
+
+
+def feed_rejections(files: DataFrame) -> DataFrame:
+    """Everything the feed reader leaves out, one row per rejection, with
+    the reason: each line with more fields than its file's header, and each
+    file whose header puts two positions on one canonical name (reported on
+    its header line; the whole file is left out of the feed rows).
+
+    Both parts are per-file expressions over the lines already split for
+    reading, so the report costs no join or shuffle.
+    """
+    parsed = _parsed(file_lines(files), FEED_MISSING_TOKENS)
+    overlong = parsed.where(~F.col("kept")).select(
+        "file_name",
+        "line_no",
+        F.lit(OVERLONG_LINE).alias("reason"),
+        F.col("field_count").cast("int").alias("field_count"),
+        F.size("names").alias("header_count"),
+        "line",
+    )
+    canon = F.transform("names", lambda h: F.lower(canonical_name_col(h)))
+    clashing = file_headers(files).where(F.size(F.array_distinct(canon)) < F.size("names")).select(
+        "file_name",
+        F.lit(1).cast("long").alias("line_no"),
+        F.lit(CLASHING_HEADER).alias("reason"),
+        F.size("names").alias("field_count"),
+        F.size("names").alias("header_count"),
+        F.col("header").alias("line"),
+    )
+    return overlong.unionByName(clashing)
+
+
 def feed_overlong_counts(files: DataFrame) -> DataFrame:
     """Per file: lines dropped for having more fields than the header."""
     return overlong_lines(files)
