@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillfold.functions.dates import as_invoice_time
 from tillfold.functions.numbers import round_half_even
-from tillfold.operators.kmeans import assign, fit_kmeans
+from tillfold.operators.kmeans import assign, best_start, fit_kmeans_starts
 from tillfold.session import new_work_path
 
 FEATURES = ("Recency", "Frequency", "Monetary")
@@ -127,6 +127,7 @@ class KMeansFit:
     wcss: float
     centers: list[list[float]]
     seed: int
+    starts: tuple = ()  # every start of the fit, for the convergence report
 
 
 def _vectors(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -172,17 +173,32 @@ def kmeans(
     ``order_by``.
     """
     data = cached_for_fitting(features)
-    best = fit_kmeans(data, columns, k=k, n_init=n_init, seed=seed, max_iter=max_iter)
+    starts = fit_kmeans_starts(data, columns, k=k, n_init=n_init, seed=seed, max_iter=max_iter)
+    if not starts:
+        return KMeansFit(labels=data.withColumn("Cluster", F.lit(None).cast("int")), wcss=0.0, centers=[], seed=seed)
+    best = best_start(starts)
     centers = best.centers
     idx = list(columns).index(order_by) if order_by in columns else None
     ranking = sorted(range(len(centers)), key=lambda i: (centers[i][idx] if idx is not None else 0.0, i))
     relabel = {old: new for new, old in enumerate(ranking)}
-    if not centers:
-        return KMeansFit(labels=data.withColumn("Cluster", F.lit(None).cast("int")), wcss=0.0, centers=[], seed=seed)
     mapping = F.create_map(*[F.lit(x) for kv in relabel.items() for x in kv])
     scored = assign(data, columns, centers, out="__nearest")
     labels = scored.withColumn("Cluster", mapping[F.col("__nearest")].cast("int")).drop("__nearest")
-    return KMeansFit(labels=labels, wcss=float(best.cost), centers=[centers[i] for i in ranking], seed=best.seed)
+    return KMeansFit(
+        labels=labels, wcss=float(best.cost), centers=[centers[i] for i in ranking], seed=best.seed, starts=tuple(starts)
+    )
+
+
+KMEANS_STARTS_SCHEMA = "seed int, iterations int, wcss double, chosen boolean"
+
+
+def kmeans_start_report(fit: KMeansFit) -> DataFrame:
+    """One row per k-means start: its seed, the assignment passes it took to
+    converge, its within-cluster sum of squares and whether it was chosen.
+    Close costs across seeds mean the segmentation is stable; a wide spread
+    means it depends on the start. The table has ``n_init`` rows."""
+    rows = [(s.seed, s.iterations, float(s.cost), s.seed == fit.seed) for s in fit.starts]
+    return fit.labels.sparkSession.createDataFrame(rows, KMEANS_STARTS_SCHEMA)
 
 
 # ---------------------------------------------------------------- silhouette

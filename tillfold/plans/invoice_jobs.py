@@ -200,6 +200,14 @@ def kmeans_customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit.labels.select("CustomerID", "Cluster")
 
 
+def kmeans_convergence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each start of the customer segmentation's k-means fit: seed, passes
+    to converge, within-cluster sum of squares and which start was chosen,
+    to show how much the segments depend on the start."""
+    scaled = standardized_rfm(spark, tables_dir).where(F.col("Recency").isNotNull())
+    return S.kmeans_start_report(S.kmeans(scaled))
+
+
 def kmeans_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     features = _clusterable(spark, tables_dir)
     scaled = S.standardize_features(features)
