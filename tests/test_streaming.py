@@ -83,3 +83,25 @@ def test_customer_table_merge_is_idempotent(spark, scratch):
         11: (dt.datetime(2024, 1, 2, 9, 0), 1, 5.0),
         12: (None, 1, 1.0),
     }
+
+
+def test_customer_table_history_keeps_committed_versions_only(spark, scratch):
+    from pyspark.sql import functions as F
+
+    rows = [r for drop in _drops() for r in drop]
+    lines = spark.createDataFrame(rows, SCHEMA)
+    day = F.to_date("received_at")
+    path = os.path.join(scratch, "customers")
+    table = CustomerTable(spark, path)
+    assert table.history().count() == 0
+    for last in (dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 4)):
+        table.merge(lines.where(day <= F.lit(last)), day)
+    # A run that died after writing its customer rows but before its marker.
+    table.read().write.parquet(os.path.join(path, "customers", "version=4", "attempt=dead"))
+    history = table.history().collect()
+    by_version = {}
+    for r in history:
+        by_version.setdefault(r["version"], set()).add(r["CustomerID"])
+    assert by_version == {1: {10}, 2: {10, 11}, 3: {10, 11, 12}}
+    last = {tuple(r[c] for c in table.read().columns) for r in history if r["version"] == 3}
+    assert last == {tuple(r) for r in table.read().collect()}

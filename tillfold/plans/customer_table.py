@@ -88,6 +88,21 @@ class CustomerTable:
         rows = self.spark.read.parquet(self._customers)
         return rows.where((F.col("version") == v) & (F.col("attempt") == attempt)).drop("version", "attempt")
 
+    def history(self) -> DataFrame:
+        """The customer rows as of every committed version, with ``version``,
+        to audit how each customer's totals grew merge by merge. Attempts
+        that died before writing their marker are left out, as :meth:`read`
+        leaves them out. The committed (version, attempt) pairs are one row
+        per version; the customer rows are only filtered, never shuffled by
+        customer."""
+        markers = self._markers()
+        if markers is None:
+            return self.spark.createDataFrame([], f"version int, {CUSTOMER_SCHEMA}")
+        committed = markers.groupBy("version").agg(F.min("attempt").alias("attempt"))
+        rows = self.spark.read.parquet(self._customers)
+        kept = rows.join(committed, ["version", "attempt"], "left_semi")
+        return kept.select(F.col("version").cast("int").alias("version"), *[c for c in rows.columns if c not in ("version", "attempt")])
+
     def merge(self, lines: DataFrame, batch: F.Column) -> int:
         """Merge every batch of ``lines`` not merged before; ``batch`` gives
         each line's batch id. Returns the new version (the old one when no
