@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillfold.llm import license_scan
+from tillfold.llm import bpe, license_scan
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -14,3 +15,19 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def licenses_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence phrases and notices of every document, with where they stand."""
     return license_scan.license_spans(table(spark, tables_dir, "documents"))
+
+
+def token_digests(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
+    """Token count of every text, with digests of its ids and of the text decoded from them."""
+    decoded = bpe.decode_texts(bpe.encode_texts(docs, ranks_path), ranks_path)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def tokens_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded to token ids and decoded again, as counts and digests."""
+    return token_digests(table(spark, tables_dir, "documents"))

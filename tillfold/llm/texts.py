@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 
 
 def utf8_column(column: pa.Array) -> list[bytes]:
-    """The UTF-8 bytes of each text; a null text is empty."""
-    kind = pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()
+    """The UTF-8 bytes of each text (or the bytes of each binary value); null is empty."""
+    kind = pa.large_binary() if pa.types.is_large_string(column.type) or pa.types.is_large_binary(column.type) else pa.binary()
     return [text or b"" for text in column.cast(kind).to_pylist()]
 
 
@@ -40,4 +40,4 @@ def map_texts(
                 schema=arrow,
             )
 
-    return docs.select(docs[id_col].cast("long").alias(id_col), docs[text_col].cast("string").alias(text_col)).mapInArrow(run, struct)
+    return docs.select(docs[id_col].cast("long").alias(id_col), docs[text_col]).mapInArrow(run, struct)
