@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillfold.llm import bpe, license_scan
+from tillfold.llm import bpe, license_scan, quality_rules
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -31,3 +31,9 @@ def token_digests(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
 def tokens_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, as counts and digests."""
     return token_digests(table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality measures of every document and whether its text and host let it stay."""
+    judged = quality_rules.judge_documents(table(spark, tables_dir, "documents"), keep_text=False)
+    return judged.select("doc_id", *quality_rules.MEASURES, *quality_rules.VERDICTS)
