@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillfold.llm import bpe, license_scan, quality_rules
+from tillfold.llm import bpe, license_scan, passages, quality_rules
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -37,3 +37,10 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures of every document and whether its text and host let it stay."""
     judged = quality_rules.judge_documents(table(spark, tables_dir, "documents"), keep_text=False)
     return judged.select("doc_id", *quality_rules.MEASURES, *quality_rules.VERDICTS)
+
+
+def unrepeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document and how many go because their passage stands earlier."""
+    kept = passages.drop_repeated_passages(table(spark, tables_dir, "documents"))
+    words = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), "")
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " "), 256).alias("kept_sha256"))
