@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillfold.llm import bpe, license_scan, passages, quality_rules
+from tillfold.llm import bpe, byte_strings, license_scan, passages, quality_rules
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -44,3 +44,9 @@ def unrepeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = passages.drop_repeated_passages(table(spark, tables_dir, "documents"))
     words = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), "")
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " "), 256).alias("kept_sha256"))
+
+
+def unrepeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of every document and how many go because an earlier document holds them."""
+    kept = byte_strings.drop_repeated_strings(table(spark, tables_dir, "documents"))
+    return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
