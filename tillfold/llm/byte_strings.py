@@ -57,7 +57,7 @@ def repeated_suffixes(content: bytes, at: np.ndarray, docs: np.ndarray, depth: i
 def stretches_table(by_part: dict[tuple[int, bool], list[tuple[int, int, int, bytes]]]) -> pa.Table:
     """Stretches of documents (document, start, size, content), packed by part."""
     rows = [
-        (part, known, *(np.array(c, np.int64).tobytes() for c in (docs, starts, sizes)), b"".join(contents))
+        (part, known, np.array(docs, np.int64).tobytes(), np.array(starts, np.int32).tobytes(), np.array(sizes, np.int32).tobytes(), b"".join(contents))
         for (part, known), entries in by_part.items()
         for docs, starts, sizes, contents in [zip(*entries)]
     ]
@@ -68,7 +68,8 @@ def stretches_table(by_part: dict[tuple[int, bool], list[tuple[int, int, int, by
 
 
 def unpacked(table: pa.Table, name: str) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(name).to_pylist()), np.int64)
+    kind = np.int64 if name == "docs" else np.int32
+    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind).astype(np.int64)
 
 
 def drop_repeated_strings(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -95,7 +96,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = 50, id_col: str = "doc_
 
     def ask(left: pa.Table, right: pa.Table) -> pa.Table:
         """Stretches of windows with one shared mark; copies in later documents are settled here."""
-        marks_in = marks.by_document(right)
+        marks_in = marks.by_document(right, np.uint32)
         holder: dict[bytes, int] = {}
         out = defaultdict(list)
         for doc, text in sorted(marks.placed_texts(left, "text"), key=lambda entry: entry[0]):
@@ -104,7 +105,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = 50, id_col: str = "doc_
                 continue
             low = marks_of(text)
             edges = np.r_[0, np.flatnonzero(low[1:] != low[:-1]) + 1, len(low)]
-            may = np.isin(low[edges[:-1]], common)
+            may = marks.held_marks(low[edges[:-1]], common)
             routes = (low[edges[:-1]][may] % np.uint64(parts)).tolist()
             for start, end, route in zip(edges[:-1][may].tolist(), edges[1:][may].tolist(), routes):
                 content = text[start : end + length - 1]
@@ -115,21 +116,30 @@ def drop_repeated_strings(docs: DataFrame, length: int = 50, id_col: str = "doc_
         return stretches_table(out)
 
     def settle(table: pa.Table) -> pa.Table:
-        """Sort the suffixes that met here; pass on the removed stretches, dealt by document."""
+        """Sort the suffixes that met here; pass on the removed stretches, dealt by document.
+
+        Of equal stretches only the smallest document's is sorted. Its copies go as a whole.
+        """
         asked = table.filter(pa.compute.invert(table.column("known")))
         owners, starts, sizes = (unpacked(asked, c) for c in ("docs", "starts", "sizes"))
-        counts = sizes - length + 1
-        offsets = np.cumsum(sizes) - sizes
-        item = np.repeat(np.arange(len(sizes)), counts)
+        content, ends = b"".join(asked.column("content").to_pylist()), np.cumsum(sizes)
+        holder: dict[bytes, int] = {}
+        copy = np.zeros(len(owners), bool)
+        for i in np.argsort(owners, kind="stable").tolist():
+            copy[i] = holder.setdefault(content[ends[i] - sizes[i] : ends[i]], owners[i]) < owners[i]
+        del holder
+        once = np.flatnonzero(~copy)
+        counts = sizes[once] - length + 1
+        item = np.repeat(once, counts)
         place = np.arange(len(item)) - np.repeat(np.cumsum(counts) - counts, counts)
-        found = repeated_suffixes(b"".join(asked.column("content").to_pylist()), offsets[item] + place, owners[item], length)
+        found = repeated_suffixes(content, (ends - sizes)[item] + place, owners[item], length)
         hit = np.flatnonzero(found)
-        runs = np.split(hit, np.flatnonzero((np.diff(hit) != 1) | (np.diff(item[hit]) != 0)) + 1) if len(hit) else []
-        first, last = np.array([r[0] for r in runs], np.int64), np.array([r[-1] for r in runs], np.int64)
+        new = (np.diff(hit) != 1) | (np.diff(item[hit]) != 0)
+        first, last = hit[np.r_[True, new][: len(hit)]], hit[np.r_[new, True][: len(hit)]]
         known = table.filter(table.column("known"))
-        of = np.r_[owners[item[first]], unpacked(known, "docs")]
-        begin = np.r_[starts[item[first]] + place[first], unpacked(known, "starts")]
-        size = np.r_[last - first + length, unpacked(known, "sizes")]
+        of = np.r_[owners[item[first]], owners[copy], unpacked(known, "docs")]
+        begin = np.r_[starts[item[first]] + place[first], starts[copy], unpacked(known, "starts")]
+        size = np.r_[last - first + length, sizes[copy], unpacked(known, "sizes")]
         out = defaultdict(list)
         for doc, start, width in zip(of.tolist(), begin.tolist(), size.tolist()):
             out[doc % parts, True].append((doc, start, width, b""))

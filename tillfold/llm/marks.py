@@ -106,7 +106,7 @@ def pack(part: np.ndarray, known: bool, docs: np.ndarray, values: np.ndarray) ->
     )
 
 
-def unpack(table: pa.Table, dtype: np.dtype | type = np.uint64) -> tuple[np.ndarray, np.ndarray]:
+def unpack(table: pa.Table, dtype: type = np.uint64) -> tuple[np.ndarray, np.ndarray]:
     docs, values = (b"".join(table.column(c).to_pylist()) for c in ("docs", "values"))
     return np.frombuffer(docs, np.int64), np.frombuffer(values, dtype)
 
@@ -123,11 +123,11 @@ def holders_in_order(docs: np.ndarray, values: np.ndarray) -> tuple[np.ndarray,
     return docs, values, np.arange(len(values)) - np.repeat(first, counts), np.repeat(counts, counts)
 
 
-def asked(docs: np.ndarray, values: np.ndarray, routes: np.ndarray, parts: int) -> list[pa.RecordBatch]:
+def asked(docs: np.ndarray, values: np.ndarray, routes: np.ndarray, parts: int, dtype: type = np.uint64) -> list[pa.RecordBatch]:
     """Entries that ask who else holds a value, at most two for each value however many documents hold it.
 
     ``routes`` decide the part where equal values meet. Documents beyond the first two are
-    known to share the value; they go on as such, spread by document.
+    known to share the value; they go on as such, spread by document. Values travel as ``dtype``.
     """
     order = np.lexsort((docs, values))
     docs, values, routes = docs[order], values[order], routes[order]
@@ -135,14 +135,14 @@ def asked(docs: np.ndarray, values: np.ndarray, routes: np.ndarray, parts: int)
     docs, values, routes = docs[keep], values[keep], routes[keep]
     first_two = np.ones(len(values), bool)
     first_two[2:] = values[2:] != values[:-2]
-    rest = ~first_two
+    rest, values = ~first_two, values.astype(dtype)
     return [
         pack((routes[first_two] % np.uint64(parts)).astype(np.int64), False, docs[first_two], values[first_two]),
         pack(docs[rest] % parts, True, docs[rest], values[rest]),
     ]
 
 
-def answers(entries: DataFrame, parts: int, with_first: bool) -> DataFrame:
+def answers(entries: DataFrame, parts: int, with_first: bool, dtype: type = np.uint64) -> DataFrame:
     """Entries of documents whose value another document holds, dealt by document.
 
     Without ``with_first``, a value's smallest document gets no entry.
@@ -150,9 +150,9 @@ def answers(entries: DataFrame, parts: int, with_first: bool) -> DataFrame:
 
     def settle(table: pa.Table) -> pa.Table:
         known = table.filter(table.column("known"))
-        docs, values, place, count = holders_in_order(*unpack(table.filter(pa.compute.invert(table.column("known")))))
+        docs, values, place, count = holders_in_order(*unpack(table.filter(pa.compute.invert(table.column("known"))), dtype))
         shared = (count > 1) if with_first else (place > 0)
-        more_docs, more_values = unpack(known)
+        more_docs, more_values = unpack(known, dtype)
         docs, values = np.r_[docs[shared], more_docs], np.r_[values[shared], more_values]
         return pa.Table.from_batches([pack(docs % parts, True, docs, values)])
 
@@ -162,7 +162,9 @@ def answers(entries: DataFrame, parts: int, with_first: bool) -> DataFrame:
 def shared_marks(docs: DataFrame, parts: int, marks_of: Callable[[bytes], np.ndarray]) -> DataFrame:
     """For every document, the marks that stand in another document too, packed by document part.
 
-    ``docs`` has the columns ``doc`` and ``text``.
+    ``docs`` has the columns ``doc`` and ``text``. Marks meet by their upper half and are told
+    apart there by the lower half, which is all that travels. Two different marks that agree in
+    both now and then pass for shared; that costs a comparison and never loses one.
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +174,7 @@ def shared_marks(docs: DataFrame, parts: int, marks_of: Callable[[bytes], np.nda
         def flush() -> list[pa.RecordBatch]:
             ids = np.repeat(np.array([d for d, _ in held], np.int64), [len(m) for _, m in held])
             marks = np.concatenate([m for _, m in held])
-            return asked(ids, marks, marks, parts)
+            return asked(ids, marks, marks >> np.uint64(32), parts, np.uint32)
 
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), utf8_column(batch.column(1))):
@@ -185,10 +187,15 @@ def shared_marks(docs: DataFrame, parts: int, marks_of: Callable[[bytes], np.nda
         if held:
             yield from flush()
 
-    return answers(docs.select("doc", "text").mapInArrow(ask, ENTRIES), parts, with_first=True)
+    return answers(docs.select("doc", "text").mapInArrow(ask, ENTRIES), parts, True, np.uint32)
 
 
-def by_document(table: pa.Table, dtype: np.dtype | type = np.uint64) -> Callable[[int], np.ndarray]:
+def held_marks(low: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Which marks are among the ``common`` ones that ``shared_marks`` reports for the document."""
+    return np.isin(low.astype(np.uint32), common)
+
+
+def by_document(table: pa.Table, dtype: type = np.uint64) -> Callable[[int], np.ndarray]:
     """Look up the values of one document among packed entries."""
     docs, values = unpack(table, dtype)
     order = np.argsort(docs, kind="stable")

@@ -73,21 +73,21 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "doc
 
     def ask(left: pa.Table, right: pa.Table) -> pa.Table:
         """Hashes of the windows whose mark is shared; a window meets its equals where its mark leads."""
-        marks_in = marks.by_document(right)
+        marks_in = marks.by_document(right, np.uint32)
         docs, hashes, routes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
         for doc, text in marks.placed_texts(left, text_col):
             common = marks_in(doc)
             if len(common):
                 symbols = word_hashes(text)
                 low = marks.window_marks(symbols, window, GRAM)
-                may = np.isin(low, common)
+                may = marks.held_marks(low, common)
                 hashes.append(marks.rolling_hashes(symbols, window)[may])
                 routes.append(low[may])
                 docs.append(np.full(len(routes[-1]), doc))
         return pa.Table.from_batches(marks.asked(*map(np.concatenate, (docs, hashes, routes)), parts))
 
     repeats = marks.answers(
-        placed.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(ask, marks.ENTRIES), parts, with_first=False
+        placed.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(ask, marks.ENTRIES), parts, False
     )
     schema = StructType([*docs.schema.fields, *StructType.fromDDL("n_words long, n_removed long").fields])
 
