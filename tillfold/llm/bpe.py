@@ -52,6 +52,7 @@ class TokenTable:
 
     def __init__(self, tokens: list[bytes]):
         self.size = size = len(tokens)
+        self.ranks = {token: rank for rank, token in enumerate(tokens)}  # for merges
         self.buckets = size // 3 + 1
         self.shift = [0] * self.buckets
         self.rank_at = [-1] * size
@@ -89,33 +90,27 @@ class TokenTable:
 
     def merged(self, piece: bytes) -> list[int]:
         """Ranks of the tokens that remain when no neighbours can be merged."""
-        after = list(range(1, len(piece) + 1))  # where the part that starts here ends
-        before = list(range(-1, len(piece) - 1))  # where the part to its left starts
-        heap: list[tuple[int, int, int]] = []
-
-        def offer(left: int) -> None:
-            middle = after[left]
-            if middle < len(piece):
-                rank = self.rank(piece[left : after[middle]])
-                if rank >= 0:
-                    heapq.heappush(heap, (rank, left, after[middle]))
-
-        for left in range(len(piece) - 1):
-            offer(left)
+        size, rank_of = len(piece), self.ranks.get
+        after = list(range(1, size + 1))  # where the part that starts here ends
+        before = list(range(-1, size - 1))  # where the part to its left starts
+        heap = [(rank, i, i + 2) for i in range(size - 1) if (rank := rank_of(piece[i : i + 2])) is not None]
+        heapq.heapify(heap)
         while heap:
             _, left, end = heapq.heappop(heap)
             middle = after[left]
-            if middle < 0 or middle >= len(piece) or after[middle] != end:
+            if middle < 0 or middle >= size or after[middle] != end:
                 continue  # one of the two parts has changed since
             after[left], after[middle] = end, -1
-            if end < len(piece):
+            if end < size:
                 before[end] = left
-            offer(left)
-            if before[left] >= 0:
-                offer(before[left])
+                if (rank := rank_of(piece[left : after[end]])) is not None:
+                    heapq.heappush(heap, (rank, left, after[end]))
+            start = before[left]
+            if start >= 0 and (rank := rank_of(piece[start:end])) is not None:
+                heapq.heappush(heap, (rank, start, end))
         ranks, left = [], 0
-        while left < len(piece):
-            ranks.append(self.rank(piece[left : after[left]]))
+        while left < size:
+            ranks.append(self.ranks[piece[left : after[left]]])
             left = after[left]
         return ranks
 

@@ -10,6 +10,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+# Rows worked on at once; keeps few texts and results in a worker's memory.
+SLICE_ROWS = 512
+
+
 def utf8_column(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text (or the bytes of each binary value); null is empty."""
     kind = pa.large_binary() if pa.types.is_large_string(column.type) or pa.types.is_large_binary(column.type) else pa.binary()
@@ -31,7 +35,7 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns_of, arrow = start(), to_arrow_schema(struct)
-        for batch in batches:
+        for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, len(b), SLICE_ROWS)):
             found = columns_of(utf8_column(batch.column(1)))
             columns = [batch.column(0), *(found[name] for name in arrow.names[1:])]
             yield pa.RecordBatch.from_arrays(
