@@ -24,7 +24,7 @@ def test_targets_stop_at_three_times_the_source():
     assert targets["b"] == pytest.approx(1480 * 2 / 3) and targets["c"] == pytest.approx(1480 / 3)
 
 
-@pytest.mark.parametrize("shard", [4_000_000, 3000])
+@pytest.mark.parametrize("shard", [500_000, 3000])
 def test_sources_come_near_their_targets(spark, monkeypatch, shard):
     monkeypatch.setattr(mixture, "SHARD_WORDS", shard)
     rng = random.Random(5)

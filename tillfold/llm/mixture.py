@@ -24,9 +24,9 @@ from tillfold.llm.texts import utf8_column
 
 MAX_REPEATS = 3
 BLOCK_WORDS = 64
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 500_000
 MIXED = ("source_size", "target", "taken", "ranges")
-_HELD = ("mix_shard", "mix_shards", "mix_size", "mix_blocks", "mix_quota", "mix_from", "mix_step")
+_HELD = ("mix_source", "mix_shards", "mix_shard", "mix_part", "mix_size", "mix_blocks", "mix_quota", "mix_from", "mix_step")
 
 
 def apportion(weights: list[float], blocks: int) -> list[int]:
@@ -82,7 +82,7 @@ def mix_sources(
     taken more than three times. Reruns take the same words.
 
     ``size_col`` holds the documents' word counts. Null sources are a source of their own.
-    Documents without words give nothing. Input columns named like a result are replaced. Large
+    Documents without words give nothing. Input columns named like a result are replaced, names that begin with ``mix_`` are reserved. Large
     sources are spread over shards, so no task holds more than a shard.
     """
     spark = docs.sparkSession
@@ -95,7 +95,7 @@ def mix_sources(
     placed = docs.join(F.broadcast(sources), source.eqNullSafe(F.col("mix_source")), "left").drop("mix_source")  # one row per weight
     placed = placed.withColumn("mix_shard", F.pmod(F.xxhash64(F.lit(seed), id_col), F.col("mix_shards")))
 
-    shards = placed.groupBy(source.alias("mix_source"), F.col("mix_shard").alias("shard")).agg(F.sum(size).alias("mix_size"))
+    shards = placed.groupBy(source.alias("mix_source"), F.col("mix_shard").alias("mix_part")).agg(F.sum(size).alias("mix_size"))
     shards = shards.where("mix_size > 0").withColumn(
         "mix_blocks", F.greatest(F.lit(1), F.round(F.col("mix_size") / BLOCK_WORDS)).cast("long")
     )
@@ -106,11 +106,11 @@ def mix_sources(
 
     def deal(table: pd.DataFrame) -> pd.DataFrame:
         """A source's blocks among its shards, and a step by which each shard draws its remainder."""
-        table = table.sort_values("shard")
+        table = table.sort_values("mix_part")
         name = table["mix_source"].iloc[0]
         given = np.array(apportion(table["mix_blocks"].tolist(), quotas[None if pd.isna(name) else name]))
         steps = []
-        for shard, count in zip(table["shard"], table["mix_blocks"]):
+        for shard, count in zip(table["mix_part"], table["mix_blocks"]):
             step = int(np.random.default_rng([seed, int(shard)]).integers(1, count + 1))
             while math.gcd(step, int(count)) != 1:
                 step = step % int(count) + 1
@@ -118,9 +118,9 @@ def mix_sources(
         return table.assign(mix_quota=np.minimum(given, MAX_REPEATS * table["mix_blocks"]), mix_step=steps)
 
     dealt = shards.groupBy("mix_source").applyInPandas(
-        deal, "mix_source string, shard long, mix_size long, mix_blocks long, mix_quota long, mix_step long"
+        deal, "mix_source string, mix_part long, mix_size long, mix_blocks long, mix_quota long, mix_step long"
     )
-    placed = placed.join(dealt, source.eqNullSafe(F.col("mix_source")) & (F.col("mix_shard") == F.col("shard")), "left")
+    placed = placed.join(dealt, source.eqNullSafe(F.col("mix_source")) & (F.col("mix_shard") == F.col("mix_part")), "left")
     order = Window.partitionBy(source_col, "mix_shard").orderBy(F.xxhash64(F.lit(seed), id_col), id_col, size_col)
     placed = placed.withColumn("mix_from", F.sum(size).over(order.rowsBetween(Window.unboundedPreceding, 0)) - size)
 
@@ -143,7 +143,7 @@ def mix_sources(
     )).otherwise(none)
     return placed.withColumn("ranges", ranges).withColumn(
         "taken", F.aggregate("ranges", F.lit(0).cast("long"), lambda n, r: n + (r["end"] - r["start"]) * r["times"])
-    ).drop(*_HELD, "mix_source", "shard")
+    ).drop(*_HELD)
 
 
 def mixed_texts(mixed: DataFrame, text_col: str = "text") -> DataFrame:
