@@ -15,16 +15,26 @@ from tillfold.llm.queries import table, weights_in_turn
 from tillfold.session import new_work_path, write_and_reload
 
 
-def like_documents(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    """``rows`` with the columns of ``docs``, their character counts brought up to date."""
-    if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return rows.select(docs.columns)
+WORKED_ON = ("doc_id", "text", "source")
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """The columns that stages work on, and all others in one, where no name can clash."""
+    others = [docs[c] for c in docs.columns if c not in WORKED_ON]
+    return docs.select(*WORKED_ON, F.struct(F.lit(True).alias("_"), *others).alias("others"))
+
+
+def unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """``rows`` with the columns of ``docs``; character counts follow the text."""
+    columns = {c: F.col(c) if c in WORKED_ON else F.col("others")[c] for c in docs.columns}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return rows.select(*[value.alias(c) for c, value in columns.items()])
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that fail the quality rules, stricter ones on suspect sources."""
-    return quality_rules.judge_documents(docs).where("kept").select(docs.columns)
+    return unpacked(quality_rules.judge_documents(packed(docs)).where("kept"), docs)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,21 +43,20 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str
     Documents without an id are told apart by their text and give way to those with one.
     """
     by_text = F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 61))
-    keyed = docs.withColumn("class_key", F.coalesce("doc_id", by_text))
-    kept = ngram_join.similar_documents(keyed, id_col="class_key").where("kept").select("class_key")
-    return keyed.join(kept, "class_key", "left_semi").dropDuplicates(["class_key", "text"]).select(docs.columns)
+    keyed = packed(docs).withColumn("key", F.coalesce("doc_id", by_text))
+    kept = ngram_join.similar_documents(keyed, id_col="key").where("kept").select("key")
+    return unpacked(keyed.join(kept, "key", "left_semi").dropDuplicates(["key", "text"]), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of twenty words and more that stand earlier in the corpus."""
-    return like_documents(passages.drop_repeated_passages(docs), docs)
+    return unpacked(passages.drop_repeated_passages(packed(docs)), docs)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take from each source what its weight asks for; a document taken more than once is repeated."""
-    sized = docs.withColumn("mix_words", mixture.word_count(F.col("text")))
-    mixed = mixture.mix_sources(sized, weights_in_turn(docs), size_col="mix_words")
-    return like_documents(mixture.mixed_texts(mixed), docs)
+    sized = packed(docs).withColumn("size", mixture.word_count(F.col("text")))
+    return unpacked(mixture.mixed_texts(mixture.mix_sources(sized, weights_in_turn(docs))), docs)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -38,3 +38,22 @@ def test_each_stage_decides_and_the_next_one_sees_it(spark, scratch):
     texts = sorted(hashlib.sha256(r.text.encode()).hexdigest() for r in mixed.collect())
     assert sorted(r.decoded_sha256 for r in ids.collect()) == texts
     assert corpus_pipeline.run(spark, scratch).count() == len(texts)
+
+
+def test_columns_of_any_name_pass_through(spark, scratch):
+    names = ["kept", "n_words", "ranges", "size", "key", "part", "node", "others", "mix_shard", "quality_host"]
+    rng = random.Random(8)
+    rows = [(i, words(rng, 80), "s", *(f"{name} {i}" for name in names)) for i in range(6)]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id long", "text string", "source string", *(f"{n} string" for n in names)]))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, scratch)
+        assert docs.columns == ["doc_id", "text", "source", *names]
+        for row in docs.collect():
+            assert [row[n] for n in names] == [f"{n} {row.doc_id}" for n in names]
+
+
+def test_empty_documents(spark, scratch):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, scratch)
+        assert docs.collect() == []
