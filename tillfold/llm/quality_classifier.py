@@ -140,7 +140,11 @@ def train_quality_model(labelled: DataFrame, text_col: str = "text", label_col:
     rates = (counts[:, :BUCKETS] + 1) / (np.array([[n_bad], [n_good]]) + 2)
     ratio = np.log(rates[1] / rates[0])
 
-    drawn = read.orderBy("place", "label").limit(sample).collect()
+    # Content hashes are uniform, so those below this bound are about nine tenths of the
+    # sample; equal texts count once there, however many copies there are.
+    bound = min(int(2**64 * 0.9 * sample / (n_bad + n_good)), 2**64 - 1) - 2**63
+    drawn = read.where(F.col("place") <= bound).dropDuplicates(["place", "label"]).collect()
+    drawn = sorted(drawn, key=lambda r: (r.place, r.label))[:sample]
     labels = np.array([r.label for r in drawn])
     grams = [np.frombuffer(r.grams, np.int32) for r in drawn]
     held = np.arange(len(drawn)) % 5 == 0

@@ -115,7 +115,8 @@ def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, by a model fitted to the labels that are not held out."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = table(spark, tables_dir, "labels").where(~held_out()).groupBy("doc_id").agg(F.min("quality").alias("label"))
-    model = quality_classifier.train_quality_model(docs.join(labels, "doc_id"))
+    # Labels grow with the documents, so they are never broadcast, however few there are now.
+    model = quality_classifier.train_quality_model(docs.join(labels.hint("merge"), "doc_id"))
     return quality_classifier.score_quality(docs, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= LIKELY_GOOD).cast("int").alias("predicted")
     )
