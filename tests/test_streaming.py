@@ -49,10 +49,23 @@ def test_daily_revenue_updates_late_days_and_counts_copies_once(spark, scratch):
     for rows in _drops():
         _land(spark, folder, rows)
         IS.start_daily_revenue(IS.line_stream(spark, folder, schema), target, ckpt).awaitTermination()
-    got = {r["Date"]: r["Sales"] for r in spark.read.parquet(target).collect()}
+    got = {r["Date"]: r["Sales"] for r in IS.daily_revenue_table(spark, target).collect()}
     assert got == {dt.date(2024, 1, 1): 2.0 + 6.0, dt.date(2024, 1, 2): 5.0}
 
 
+def test_old_lines_land_whatever_order_files_are_read_in(spark, scratch):
+    """One drop as 16 files that each span many days, one file per batch, with copies across files."""
+    folder, lines, days, *ckpts = (os.path.join(scratch, x) for x in ("in", "lines", "days", "c1", "c2"))
+    rows = [(i, 1, f"1/{1 + i % 25}/2024 9:00", 1, 2.0, _t(1 + i % 25)) for i in range(400)]
+    for part in range(16):
+        spark.createDataFrame(rows[part::16] + rows[part::40], SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    IS.start_line_landing(IS.line_stream(spark, folder, schema, files_per_batch=1), lines, ckpts[0]).awaitTermination()
+    assert sorted(r["InvoiceNo"] for r in spark.read.parquet(lines).collect()) == list(range(400))
+    IS.start_daily_revenue(IS.line_stream(spark, folder, schema, files_per_batch=1), days, ckpts[1]).awaitTermination()
+    assert {r["Date"].day: r["Sales"] for r in IS.daily_revenue_table(spark, days).collect()} == {d: 32.0 for d in range(1, 26)}
+
+
 def test_feed_stream_resumes_without_repeating_files(spark, scratch):
     folder, target, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ckpt"))
     os.makedirs(folder)
@@ -105,3 +118,19 @@ def test_customer_table_history_keeps_committed_versions_only(spark, scratch):
     assert by_version == {1: {10}, 2: {10, 11}, 3: {10, 11, 12}}
     last = {tuple(r[c] for c in table.read().columns) for r in history if r["version"] == 3}
     assert last == {tuple(r) for r in table.read().collect()}
+
+
+def test_batches_of_a_losing_attempt_are_merged_again(spark, scratch):
+    """Two runs commit version 1 with different batches; the one that is not read still counts as pending."""
+    from pyspark.sql import functions as F
+
+    lines = spark.createDataFrame([r for drop in _drops() for r in drop], SCHEMA)
+    day = F.to_date("received_at")
+    table, other = (CustomerTable(spark, os.path.join(scratch, name)) for name in ("customers", "other"))
+    table.merge(lines.where(day <= F.lit(dt.date(2024, 1, 1))), day)
+    other.merge(lines.where(day > F.lit(dt.date(2024, 1, 1))), day)
+    for part in ("customers", "applied"):
+        rows = spark.read.parquet(os.path.join(scratch, "other", part)).drop("version", "attempt")
+        rows.write.parquet(os.path.join(scratch, "customers", part, "version=1", "attempt=zz"))
+    table.merge(lines, day)
+    assert {r["CustomerID"]: r["Frequency"] for r in table.read().collect()} == {10: 3, 11: 1, 12: 1}

@@ -74,12 +74,19 @@ class CustomerTable:
         return (int(row["version"]), row["attempt"]) if row else (0, None)
 
     def applied(self) -> DataFrame:
-        """Batch ids merged so far (one row per batch)."""
+        """Batch ids merged so far (one row per batch). Where two runs committed
+        one version, only the batches of the attempt that is read count."""
         markers = self._markers()
         if markers is None:
             return self.spark.createDataFrame([], f"batch {self.batch_type}")
+        markers = markers.join(self._committed(markers), ["version", "attempt"], "left_semi")
         return markers.select(F.col("batch").cast(self.batch_type).alias("batch"))
 
+    @staticmethod
+    def _committed(markers: DataFrame) -> DataFrame:
+        """The attempt that is read of each version."""
+        return markers.groupBy("version").agg(F.min("attempt").alias("attempt"))
+
     def read(self) -> DataFrame:
         """The current customer rows."""
         v, attempt = self.current()
@@ -98,9 +105,8 @@ class CustomerTable:
         markers = self._markers()
         if markers is None:
             return self.spark.createDataFrame([], f"version int, {CUSTOMER_SCHEMA}")
-        committed = markers.groupBy("version").agg(F.min("attempt").alias("attempt"))
         rows = self.spark.read.parquet(self._customers)
-        kept = rows.join(committed, ["version", "attempt"], "left_semi")
+        kept = rows.join(self._committed(markers), ["version", "attempt"], "left_semi")
         return kept.select(F.col("version").cast("int").alias("version"), *[c for c in rows.columns if c not in ("version", "attempt")])
 
     def merge(self, lines: DataFrame, batch: F.Column) -> int:
