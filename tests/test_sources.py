@@ -1,6 +1,7 @@
 import os
 
 from tillfold.plans import ingest_jobs as IJ
+from tillfold.session import read_report
 from tillfold.sources import delimited as D
 from tillfold.sources.csv_export import BOM, read_csv_text, write_csv
 
@@ -88,3 +89,33 @@ def test_feed_rejections_list_every_left_out_line_and_file(spark, scratch):
     assert {r["line"] for r in rows if r["file_name"] == "b.csv"} == {"5|1|x|y"}
     kept = {(r["file_name"], r["line_no"]) for r in IJ.ingest_feed(spark, folder).rows.collect()}
     assert kept == {("a.csv", 2), ("a.csv", 5), ("b.csv", 3)}
+
+
+def test_fields_split_at_every_delimiter(spark):
+    rows, expected = [], {}
+    for delim in D.DELIMITERS:
+        for i, fields in enumerate([["", "b", "c"], ["a", "", "c"], ["a", "b", ""], ["", "", ""], [f'"x{delim}""y"""', "b", '"q"'], ["z" * 20_000, '"' + "w" * 20_000 + '"', ""]]):
+            rows.append((len(rows), delim, delim.join(fields)))
+            expected[rows[-1][0]] = fields
+    df = spark.createDataFrame(rows, "i int, delim string, line string")
+    got = {r.i: r.fields for r in df.select("i", D.split_fields(df["line"], df["delim"]).alias("fields")).collect()}
+    assert got == expected
+
+
+def test_lines_that_begin_with_an_empty_field(spark, scratch):
+    folder = os.path.join(scratch, "feed")
+    _write(folder, "a.csv", "InvoiceNo,ProductName,Quantity\n,Milk,2\n,Jam,1,extra\n,,\n")
+    cells = {(r.line_no, r.position): r.value for r in IJ.delimited_cells(spark, folder).collect()}
+    assert cells == {(2, 1): None, (2, 2): "Milk", (2, 3): "2", (4, 1): None, (4, 2): None, (4, 3): None}
+    assert [(r.ProductName, r.Quantity) for r in IJ.ingest_feed(spark, folder).rows.orderBy("line_no").collect()] == [("Milk", "2"), (None, None)]
+    assert [(r.line_no, r.field_count) for r in IJ.feed_rejections(spark, folder).collect()] == [(3, 4)]
+    assert [tuple(r) for r in read_report(spark, "read_delimited", "dropped_lines").collect()] == [("a.csv", 1)]
+
+
+def test_csv_export_keeps_spaces_and_writes_plain_decimals(spark, scratch):
+    numbers = [1.5, 12345678.5, -1e7, 1.25e-5, 3e20, 0.0, None, 123456789012345.67]
+    df = spark.createDataFrame([(f" {i} \t", x) for i, x in enumerate(numbers)], "s string, x double")
+    write_csv(df, os.path.join(scratch, "export"))
+    got = sorted(tuple(r) for r in read_csv_text(spark, os.path.join(scratch, "export")).collect())
+    texts = ["1.5", "12345678.5", "-10000000.0", "0.0000125", "300000000000000000000.0", "0.0", None, "123456789012345.67"]
+    assert got == [(f" {i} \t", t) for i, t in enumerate(texts)]

@@ -26,18 +26,19 @@ CANONICAL_FEED_COLUMNS = ("InvoiceNo", "CustomerID", "InvoiceDate", "ProductName
 
 
 def _field_pattern(d: str) -> str:
-    """Regex whose group 1 is each field of a line split on ``d``: a quoted
-    field (``""`` inside is one quote) or a run of non-delimiter characters,
-    each preceded by the line start or a delimiter."""
+    """Regex for one field and the delimiter before it; group 1 is the field:
+    quoted (``""`` inside is one quote) or a run of other characters."""
     e = "\\t" if d == "\t" else "\\" + d
-    return f'(?:^|{e})("(?:[^"]|"")*"(?={e}|$)|[^{e}]*)'
+    return f'{e}("(?:[^"]++|"")*+"(?={e}|$)|[^{e}]*+)'
 
 
 def split_fields(line: Column, delim: Column) -> Column:
-    """The fields of ``line`` for the file's delimiter, quotes kept."""
+    """The fields of ``line`` for the file's delimiter, quotes kept. The line
+    is read with a delimiter in front, so every field, the first and empty
+    ones included, is one match that consumes its own delimiter."""
     expr = None
     for d in DELIMITERS:
-        hit = F.regexp_extract_all(line, F.lit(_field_pattern(d)), 1)
+        hit = F.regexp_extract_all(F.concat(F.lit(d), line), F.lit(_field_pattern(d)), 1)
         expr = F.when(delim == d, hit) if expr is None else expr.when(delim == d, hit)
     return expr
 
@@ -164,8 +165,17 @@ def header_names(files: DataFrame) -> DataFrame:
 def feed_rows(
     files: DataFrame, missing: Sequence[str] = FEED_MISSING_TOKENS, require: Sequence[str] = ()
 ) -> DataFrame:
-    """One typed-as-text row per kept data line, canonical columns
-    (absent ones null), and ``TotalAmount`` from Quantity and UnitPrice.
+    """The canonical columns of every kept data line as text, and
+    ``TotalAmount`` from Quantity and UnitPrice."""
+    out = line_columns(files, CANONICAL_FEED_COLUMNS, missing, require)
+    return out.withColumn("TotalAmount", read_decimal(F.col("Quantity")) * read_decimal(F.col("UnitPrice")))
+
+
+def line_columns(
+    files: DataFrame, columns: Sequence[str], missing: Sequence[str] = FEED_MISSING_TOKENS, require: Sequence[str] = ()
+) -> DataFrame:
+    """One row per kept data line with the named canonical columns as text,
+    null where the file lacks them.
 
     Files whose header puts two positions on one canonical name are left
     out; :func:`header_names` reports them.
@@ -178,11 +188,10 @@ def feed_rows(
     for name in require:
         keyed = keyed.where(F.array_contains("canon", name))
     cols = {}
-    for name in CANONICAL_FEED_COLUMNS:
+    for name in columns:
         pos = F.array_position(F.col("canon"), F.lit(name))
         cols[name] = F.when(pos > 0, F.get(F.col("values"), (pos - 1).cast("int")))
-    out = keyed.select("file_name", "line_no", *[cols[n].alias(n) for n in CANONICAL_FEED_COLUMNS])
-    return out.withColumn("TotalAmount", read_decimal(F.col("Quantity")) * read_decimal(F.col("UnitPrice")))
+    return keyed.select("file_name", "line_no", *[cols[n].alias(n) for n in columns])
 
 
 OVERLONG_LINE = "more fields than header"
@@ -218,7 +227,3 @@ def feed_rejections(files: DataFrame) -> DataFrame:
     )
     return overlong.unionByName(clashing)
 
-
-def feed_overlong_counts(files: DataFrame) -> DataFrame:
-    """Per file: lines dropped for having more fields than the header."""
-    return overlong_lines(files)
