@@ -2,10 +2,10 @@
 values, read from a spec table.
 
 Specs are configuration, a handful of rows per table, so they are read to
-the driver (with a size check) and turned into column expressions. A row is
-checked against every rule in ``rule_id`` order in a single pass: each rule
-rewrites its column as the next rule sees it, and the first rule a row fails
-is recorded, which equals filtering rule by rule.
+the driver and turned into column expressions. A row is checked against every
+rule in ``rule_id`` order in a single pass: each rule sees its column as the
+rules before it left it, and the first rule a row fails is recorded, which
+equals filtering rule by rule. The expressions grow in proportion to the rules.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 
 from tillfold.functions.numbers import to_number
 
-MAX_RULES = 10_000
 REJECTED_BY = "rejected_by"
 
 
@@ -35,9 +34,7 @@ class Rule:
 
 def load_rules(specs: DataFrame, target_table: str) -> list[Rule]:
     """Rules of one target table in ``rule_id`` order."""
-    rows = specs.where(F.col("target_table") == target_table).orderBy("rule_id").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules for {target_table}")
+    rows = specs.where(F.col("target_table") == target_table).orderBy("rule_id").collect()
     rules = []
     for r in rows:
         mapping = None
@@ -48,47 +45,61 @@ def load_rules(specs: DataFrame, target_table: str) -> list[Rule]:
     return rules
 
 
-def _mapped(value: Column, dtype: T.DataType, mapping) -> Column:
-    """Whole-value, case-sensitive replacement; only text columns can match."""
-    if not mapping or not isinstance(dtype, T.StringType):
-        return value
-    expr = None
-    for src, dst in mapping:
-        cond = value == F.lit(src)
-        expr = F.when(cond, F.lit(dst)) if expr is None else expr.when(cond, F.lit(dst))
-    return expr.otherwise(value)
+@dataclass
+class _RuledColumn:
+    """What the rules seen so far make of a column: whole values replaced, then
+    perhaps read as a number."""
+
+    column: Column
+    dtype: T.DataType
+    replaced: dict[str, str]
+    numeric: bool = False
+
+    def replace(self, mapping: Sequence[tuple[str, str]]) -> None:
+        """Add a whole-value, case-sensitive mapping; only text can match. The
+        first entry for a value counts, and earlier replacements are mapped on."""
+        if self.numeric or not isinstance(self.dtype, T.StringType):
+            return
+        new = dict(reversed(mapping))
+        self.replaced = new | {src: new.get(dst, dst) for src, dst in self.replaced.items()}
+
+    def value(self) -> Column:
+        value = self.column
+        if self.replaced:
+            cases = iter(self.replaced.items())
+            src, dst = next(cases)
+            found = F.when(value == F.lit(src), F.lit(dst))
+            for src, dst in cases:
+                found = found.when(value == F.lit(src), F.lit(dst))
+            value = found.otherwise(value)
+        return to_number(value, self.dtype) if self.numeric else value
 
 
 def check_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """All rows, with rule columns rewritten and ``rejected_by`` set to the
     first failing rule (null when the row passes every rule)."""
-    values: dict[str, Column] = {c: F.col(c) for c in df.columns}
-    types: dict[str, T.DataType] = {f.name: f.dataType for f in df.schema.fields}
-    rejected = F.lit(None).cast("long")
+    ruled = {f.name: _RuledColumn(F.col(f.name), f.dataType, {}) for f in df.schema.fields}
+    failures = []
     for rule in rules:
-        c = rule.column
-        if c not in values:
+        if rule.column not in ruled:
             continue
+        column = ruled[rule.column]
         fails = []
         if rule.mapping:
-            values[c] = _mapped(values[c], types[c], rule.mapping)
+            column.replace(rule.mapping)
         if rule.min_value is not None or rule.max_value is not None:
-            num = to_number(values[c], types[c])
-            ok = num.isNotNull()
-            if rule.min_value is not None:
-                ok = ok & (num >= F.lit(float(rule.min_value)))
-            if rule.max_value is not None:
-                ok = ok & (num <= F.lit(float(rule.max_value)))
-            fails.append(~ok)
-            values[c] = num
-            types[c] = T.DoubleType()
+            column.numeric = True
+            number = column.value()
+            low = F.lit(float("-inf") if rule.min_value is None else float(rule.min_value))
+            high = F.lit(float("inf") if rule.max_value is None else float(rule.max_value))
+            fails.append(~F.coalesce(number.between(low, high), F.lit(False)))
         if rule.allowed is not None:
             allowed = sorted({a.lower() for a in rule.allowed})
-            text = F.lower(F.coalesce(values[c].cast("string"), F.lit("")))
+            text = F.lower(F.coalesce(column.value().cast("string"), F.lit("")))
             fails.append(~text.isin(allowed))
-        for f in fails:
-            rejected = F.when(rejected.isNull() & f, F.lit(rule.rule_id)).otherwise(rejected)
-    return df.select(*[values[c].alias(c) for c in df.columns], rejected.alias(REJECTED_BY))
+        failures += [F.when(f, F.lit(rule.rule_id).cast("long")) for f in fails]
+    rejected = F.coalesce(*failures, F.lit(None).cast("long"))
+    return df.select(*[ruled[c].value().alias(c) for c in df.columns], rejected.alias(REJECTED_BY))
 
 
 def apply_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
