@@ -26,7 +26,6 @@ from tillfold.operators.kmeans import assign, best_start, fit_kmeans_starts
 from tillfold.session import new_work_path
 
 FEATURES = ("Recency", "Frequency", "Monetary")
-DAY_MICROS = 86_400_000_000
 SILHOUETTE_SAMPLE = 10_000
 SEED = 42
 
@@ -58,7 +57,7 @@ def rfm(
     )
     snapshot = per.agg(F.max("last").alias("latest"))
     # Whole elapsed days between two wall-clock times, no time zone involved.
-    days = F.timestamp_diff("DAY", F.col("last"), F.col("latest"))
+    days = F.extract(F.lit("DAY"), F.col("latest") - F.col("last"))
     return (
         per.where(F.col("CustomerID").isNotNull())
         .crossJoin(F.broadcast(snapshot))
@@ -134,23 +133,10 @@ def _vectors(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(columns), outputCol="features").transform(df)
 
 
-# Rows per partition of a cached training table. Iterative fits run one job
-# per iteration or tree level, so a small table spread thin pays task start-up
-# on every pass; a large one still gets up to one partition per task slot.
-ROWS_PER_PARTITION = 250_000
-
-
 def cached_for_fitting(df: DataFrame) -> DataFrame:
-    """``df`` cached with its partition count sized to its row count."""
+    """``df`` in memory (spilling to disk) for fits that pass over it many times."""
     cached = df.persist()
-    n = cached.count()
-    slots = cached.sparkSession.sparkContext.defaultParallelism
-    wanted = max(1, min(slots, math.ceil(n / ROWS_PER_PARTITION)))
-    if cached.rdd.getNumPartitions() > wanted:
-        sized = cached.coalesce(wanted).persist()
-        sized.count()
-        cached.unpersist()
-        return sized
+    cached.count()
     return cached
 
 
@@ -160,7 +146,6 @@ def kmeans(
     columns: Sequence[str] = FEATURES,
     n_init: int = 10,
     seed: int = SEED,
-    max_iter: int = 300,
     order_by: str | None = "Monetary",
 ) -> KMeansFit:
     """Euclidean k-means, best (lowest within-cluster sum of squares) of
@@ -173,7 +158,7 @@ def kmeans(
     ``order_by``.
     """
     data = cached_for_fitting(features)
-    starts = fit_kmeans_starts(data, columns, k=k, n_init=n_init, seed=seed, max_iter=max_iter)
+    starts = fit_kmeans_starts(data, columns, k=k, n_init=n_init, seed=seed)
     if not starts:
         return KMeansFit(labels=data.withColumn("Cluster", F.lit(None).cast("int")), wcss=0.0, centers=[], seed=seed)
     best = best_start(starts)
@@ -484,6 +469,7 @@ def k_sweep(features: DataFrame, ks: Sequence[int] = (2, 3, 4, 5), columns: Sequ
     """Within-cluster sum of squares and silhouette of k-means on the given
     (unscaled) features for each k; one small row per k."""
     spark = features.sparkSession
+    features = cached_for_fitting(features)  # once, for all fits
 
     def one(k: int) -> tuple:
         fit = kmeans(features, k=k, columns=columns, order_by=None)
