@@ -25,9 +25,10 @@ def with_total_amount(
 ) -> DataFrame:
     """Add ``out = quantity × price`` as double; null when either is null or NaN.
 
-    Text operands are read as plain decimals rather than failing the run.
+    Text operands are read as plain decimals rather than failing the run. A
+    table without a quantity column has one unit per line.
     """
-    q = to_number(F.col(quantity), column_type(df, quantity))
+    q = to_number(F.col(quantity), column_type(df, quantity)) if quantity in df.columns else F.lit(1.0)
     p = to_number(F.col(price), column_type(df, price))
     return df.withColumn(out, q * p)
 

@@ -59,20 +59,25 @@ def clean_invoice_lines(
     ignore: Sequence[str] = IGNORE,
     date_columns: Sequence[str] = DATE_COLUMNS,
     approx: bool = False,
+    columns: Sequence[str] | None = None,
 ) -> CleanResult:
     """Clean invoice lines in the fixed order and count what changed.
 
     ``ignore`` columns (ids) are never trimmed, coerced, title-cased,
     imputed or capped; ``date_columns`` are not trimmed, coerced or
     mode-filled. ``approx`` switches medians and quartiles to bounded-memory
-    sketches for very large tables.
+    sketches for very large tables. With ``columns`` only those are cleaned and
+    returned; duplicates are still judged on whole lines.
     """
     ignore = list(ignore)
     keep_text = ignore + list(date_columns)
     cols_before = len(df.columns)
 
-    with_amount = with_total_amount(df) if {"Quantity", "UnitPrice"} <= set(df.columns) else df
-    deduped = C.drop_duplicates(with_amount).persist(StorageLevel.MEMORY_AND_DISK)
+    with_amount = with_total_amount(df) if "UnitPrice" in df.columns else df
+    deduped = C.drop_duplicates(with_amount)
+    if columns is not None:
+        deduped = deduped.select(*columns)
+    deduped = deduped.persist(StorageLevel.MEMORY_AND_DISK)
 
     # Pass 1: input and output row counts, trimmed cells and the numeric vote.
     trim_cols = C.string_columns(deduped, keep_text)

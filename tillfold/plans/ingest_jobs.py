@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillfold.functions.dates import parse_month_first_minutes
-from tillfold.functions.text import strip_ws
+from tillfold.functions.text import canonical_name_col, strip_ws
+from tillfold.session import write_report
 from tillfold.sources import delimited as D
 from tillfold.sources import workbooks as W
 
@@ -23,7 +24,9 @@ SIGNED_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def delimited_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Long form of every kept data line of every delimited file in ``folder``."""
+    """Long form of every kept data line of every delimited file in ``folder``;
+    reports the lines dropped per file."""
+    write_report(dropped_line_counts(spark, folder), "read_delimited", "dropped_lines")
     return D.delimited_cells(D.read_text_files(spark, folder))
 
 
@@ -34,7 +37,8 @@ def dropped_line_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def header_mapping(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical names of each file's headers; files where two headers land
-    on one name are left out here and listed by :func:`header_conflicts`."""
+    on one name are left out here and reported with their headers."""
+    write_report(header_conflicts(spark, folder), "normalize_columns", "conflicts")
     names = D.header_names(D.read_text_files(spark, folder))
     return names.where(~F.col("clash")).select("file_name", "position", "raw_name", "canonical_name")
 
@@ -58,7 +62,8 @@ class FeedIngest:
 
 
 def ingest_feed(spark: SparkSession, folder: str, target: str | None = None) -> FeedIngest:
-    """Canonical text rows of every feed file with ``TotalAmount``.
+    """Canonical text rows of every feed file with ``TotalAmount``; reports the
+    lines dropped per file.
 
     With ``target`` the rows are appended to that Parquet table, which is
     then read back.
@@ -68,7 +73,9 @@ def ingest_feed(spark: SparkSession, folder: str, target: str | None = None) ->
     if target is not None:
         rows.write.mode("append").parquet(target)
         rows = spark.read.parquet(target)
-    return FeedIngest(rows=rows, dropped=D.overlong_lines(files))
+    dropped = D.overlong_lines(files)
+    write_report(dropped, "ingest_delimited_feed", "dropped_lines")
+    return FeedIngest(rows=rows, dropped=dropped)
 
 
 def workbook_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,3 +133,30 @@ def unified_transactions(spark: SparkSession, feed_folder: str, book_folder: str
     feed = D.feed_rows(D.read_text_files(spark, feed_folder), require=("ProductName", "Quantity"))
     books = W.workbook_rows(W.list_workbooks(spark, book_folder))
     return typed_feed_transactions(feed).unionByName(typed_workbook_transactions(books))
+
+
+ID_COLUMNS = ("InvoiceNo", "CustomerID")
+
+
+def _with_number_ids(rows: DataFrame) -> DataFrame:
+    """Text ids that are digits only as whole numbers, others null."""
+    ids = {c: strip_ws(F.col(c)) for c in ID_COLUMNS if c in rows.columns}
+    return rows.withColumns({c: F.when(t.rlike(WHOLE_NUMBER), t.try_cast("long")) for c, t in ids.items()})
+
+
+def delimited_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Every kept line of the delimited files in ``folder`` with every column
+    that any of them has, under its canonical name."""
+    files = D.read_text_files(spark, folder)
+    names = D.header_names(files).where(~F.col("clash")).select("canonical_name").distinct().collect()
+    columns = sorted(r["canonical_name"] for r in names if r["canonical_name"])
+    return _with_number_ids(D.line_columns(files, columns).drop("file_name", "line_no"))
+
+
+def workbook_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of the workbooks in ``folder`` with every column that any of
+    them has, under its canonical name."""
+    cells = W.workbook_cells(W.list_workbooks(spark, folder)).withColumn("name", canonical_name_col(F.col("column_name")))
+    columns = sorted(r["name"] for r in cells.select("name").distinct().collect() if r["name"])
+    rows = cells.groupBy("book_name", "row_no").pivot("name", columns).agg(F.first("value_text"))
+    return _with_number_ids(rows.drop("book_name", "row_no"))

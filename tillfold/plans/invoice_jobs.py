@@ -12,7 +12,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillfold.functions.dates import parse_invoice_time
 from tillfold.operators import baskets as B
 from tillfold.operators import cleaning as C
 from tillfold.operators import forecast as FC
@@ -20,7 +19,7 @@ from tillfold.operators import segmentation as S
 from tillfold.operators.columns import drop_columns, with_total_amount
 from tillfold.operators.profiling import missing_report
 from tillfold.plans.cleaning import IGNORE, clean_invoice_lines
-from tillfold.session import new_work_path, read_table, write_and_reload
+from tillfold.session import new_work_path, read_table, write_and_reload, write_counts, write_report
 
 MIN_SUPPORT = 0.05
 
@@ -106,16 +105,27 @@ def lines_with_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- cleaning steps
 
 
+# Columns that cleaning leaves as typed: ids and dates.
+AS_TYPED = ("InvoiceNo", "CustomerID", "InvoiceDate")
+
+
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.drop_duplicates(invoice_lines(spark, tables_dir))
+    """Distinct lines; reports how many copies went."""
+    lines = invoice_lines(spark, tables_dir)
+    distinct = write_and_reload(C.drop_duplicates(lines), new_work_path(spark, "distinct-lines"))
+    write_counts(spark, "drop_duplicates", rows_removed=lines.count() - distinct.count())
+    return distinct
 
 
 def trimmed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.trim_strings(invoice_lines(spark, tables_dir), ("InvoiceNo", "CustomerID", "InvoiceDate"))
+    """Lines with trimmed text; reports how many cells changed."""
+    lines = invoice_lines(spark, tables_dir)
+    write_counts(spark, "trim_strings", cells_changed=lines.agg(C.trimmed_cells(lines, AS_TYPED)).first()[0])
+    return C.trim_strings(lines, AS_TYPED)
 
 
 def coerced_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.coerce_numeric(invoice_lines(spark, tables_dir), ("InvoiceNo", "CustomerID", "InvoiceDate"))
+    return C.coerce_numeric(invoice_lines(spark, tables_dir), AS_TYPED)
 
 
 def title_cased_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,7 +137,12 @@ def blank_nulled_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def median_filled_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.impute_median(invoice_lines(spark, tables_dir), IGNORE)
+    """Lines with missing numbers filled by medians; reports how many cells."""
+    lines = invoice_lines(spark, tables_dir)
+    medians = C.column_medians(lines, C.numeric_columns(lines, IGNORE))
+    filled = [c for c, median in medians.items() if median is not None]
+    write_counts(spark, "impute_median", cells_filled=lines.agg(C.missing_cells(lines, filled)).first()[0])
+    return C.impute_median(lines, IGNORE, medians=medians)
 
 
 def approx_median_filled_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,11 +150,19 @@ def approx_median_filled_lines(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def mode_filled_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.impute_mode(invoice_lines(spark, tables_dir), ("InvoiceNo", "CustomerID", "InvoiceDate"))
+    """Lines with missing text filled by modes; reports how many cells."""
+    lines = invoice_lines(spark, tables_dir)
+    missing = C.missing_cells(lines, C.string_columns(lines, AS_TYPED))
+    write_counts(spark, "impute_mode", cells_filled=lines.agg(missing).first()[0])
+    return C.impute_mode(lines, AS_TYPED)
 
 
 def capped_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.cap_outliers(invoice_lines(spark, tables_dir), IGNORE)
+    """Lines with outliers capped at the quartile fences; reports how many cells."""
+    lines = invoice_lines(spark, tables_dir)
+    fences = C.iqr_fences(lines, C.numeric_columns(lines, IGNORE))
+    write_counts(spark, "cap_outliers", cells_capped=lines.agg(C.capped_cells(lines, fences)).first()[0])
+    return C.cap_outliers(lines, IGNORE, fences=fences)
 
 
 def approx_capped_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,8 +178,10 @@ def invoice_missing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaned_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned invoice lines, written below the shared folder and read back."""
+    """The cleaned invoice lines, written below the shared folder and read back;
+    reports the counters of the cleaning audit."""
     result = clean_invoice_lines(invoice_lines(spark, tables_dir))
+    write_report(result.audit_frame(), "clean_invoice_lines", "audit")
     out = write_and_reload(result.rows, new_work_path(spark, "clean-invoice-lines"))
     result.release()
     return out
@@ -236,8 +261,9 @@ def kmeans_sweep(spark: SparkSession, tables_dir: str, ks=(2, 3, 4, 5)) -> DataF
 
 def standin_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = labelled_customers(spark, tables_dir)
-    fit = S.fit_tree(labelled)
-    return S.predict_tree(fit, labelled).select("CustomerID", "Cluster", "Predicted")
+    predicted = S.predict_tree(S.fit_tree(labelled), labelled).select("CustomerID", "Cluster", "Predicted")
+    write_report(predicted.agg(S.accuracy(predicted).alias("training_accuracy")), "segment_tree", "fit")
+    return predicted
 
 
 def standin_tree_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -321,9 +347,3 @@ def revenue_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     series = revenue_calendar(spark, tables_dir).persist()
     return FC.forecast_timeline(FC.time_split(series), FC.sales_forecast(series, PERIODS))
 
-
-# ---------------------------------------------------------------- time helper
-
-
-def invoice_time(df: DataFrame, column: str = "InvoiceDate") -> F.Column:
-    return parse_invoice_time(F.col(column))

@@ -28,8 +28,9 @@ from tillfold.operators import forecast as FC
 from tillfold.operators import segmentation as S
 from tillfold.operators.columns import drop_columns
 from tillfold.operators.profiling import missing_report
+from tillfold.plans.ingest_jobs import delimited_table, workbook_table
 from tillfold.plans.cleaning import DATE_COLUMNS, IGNORE, clean_invoice_lines
-from tillfold.session import new_work_path, read_table, write_and_reload
+from tillfold.session import new_work_path, read_table, write_and_reload, write_report
 from tillfold.sources.csv_export import read_csv_text, write_csv
 
 MIN_SUPPORT = 0.05
@@ -55,6 +56,12 @@ class RunResult:
         for name, df in self.steps.items():
             df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{name}")
 
+    def reported(self, job: str) -> DataFrame:
+        """The main table, after writing the side tables as reports of ``job``."""
+        for name, df in self.steps.items():
+            write_report(df, job, name)
+        return self.rows
+
 
 # ---------------------------------------------------------------- segmentation
 
@@ -79,8 +86,8 @@ def segment_customers(lines: DataFrame, k: int = K, ks: Sequence[int] = K_SWEEP)
     )
     steps = {
         "k_sweep": S.k_sweep(features, ks),
-        "segment_profile": S.segment_profile(labelled),
-        "tree_rules": S.tree_rules(tree, labelled),
+        "kmeans_segment_profile": S.segment_profile(labelled),
+        "kmeans_tree_rules": S.tree_rules(tree, labelled),
     }
     return RunResult(rows=rows, steps=steps)
 
@@ -229,20 +236,26 @@ def retail_batch_run(
     skipped: list[str] = []
 
     steps["missing_report"] = missing_report(lines)
-    raw = drop_columns(lines, drop)
-    result = clean_invoice_lines(raw, ignore=ignore, date_columns=date_columns)
-    cleaned = write_and_reload(result.rows, f"{out_dir}/cleaned")
+    # Columns are dropped after cleaning: lines that differ only in them are
+    # different lines and must not be deduplicated.
+    result = clean_invoice_lines(lines, ignore=ignore, date_columns=date_columns)
+    cleaned = write_and_reload(drop_columns(result.rows, drop), f"{out_dir}/cleaned")
     steps["cleaning_audit"] = result.audit_frame()
     result.release()
     RunResult(rows=cleaned, steps=dict(steps)).write_steps(steps_dir)
     present = set(cleaned.columns)
 
     def segmentation() -> dict[str, DataFrame]:
+        """k-means segments with their tree, and the same for the threshold segments."""
         seg = segment_customers(cleaned, k=k)
+        known = S.standin_segments(S.rfm(cleaned)).persist(StorageLevel.MEMORY_AND_DISK)
+        tree = S.fit_tree(known)
         return {
-            "customer_segments": seg.rows.select("CustomerID", "Recency", "Frequency", "Monetary", "Cluster"),
-            "segment_tree": seg.rows.select("CustomerID", "Cluster", "Predicted"),
+            "customer_segmentation_run": seg.rows,
             **seg.steps,
+            "segment_profile": S.segment_profile(known),
+            "segment_tree": S.predict_tree(tree, known).select("CustomerID", "Cluster", "Predicted"),
+            "tree_rules": S.tree_rules(tree, known),
         }
 
     def rules() -> dict[str, DataFrame]:
@@ -288,6 +301,15 @@ def retail_batch_run(
     return RunResult(rows=exported, steps=steps, skipped=skipped)
 
 
+def retail_run_from_files(spark: SparkSession, folder: str, out_dir: str, workbooks: bool = False, **options) -> RunResult:
+    """The whole job on the delimited files, or the workbooks, that shops dropped
+    in ``folder``. All their columns are kept; ``options`` are those of
+    :func:`retail_batch_run`."""
+    read = workbook_table if workbooks else delimited_table
+    lines = write_and_reload(read(spark, folder), f"{out_dir.rstrip('/')}/loaded")
+    return retail_batch_run(spark, lines, out_dir, **options)
+
+
 # ---------------------------------------------------------------- table entry points
 
 
@@ -295,8 +317,8 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "invoice_lines")
 
 
-def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    result = clean_invoice_lines(_lines(spark, tables_dir))
+def _cleaned(spark: SparkSession, tables_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    result = clean_invoice_lines(_lines(spark, tables_dir), columns=columns)
     cleaned = write_and_reload(result.rows, new_work_path(spark, "clean-invoice-lines"))
     result.release()
     return cleaned
@@ -306,17 +328,17 @@ def customer_segmentation_job(spark: SparkSession, tables_dir: str) -> DataFrame
     """Segments and tree predictions for every customer of the raw lines."""
     from tillfold.operators.columns import with_total_amount
 
-    return segment_customers(with_total_amount(_lines(spark, tables_dir))).rows
+    return segment_customers(with_total_amount(_lines(spark, tables_dir))).reported("customer_segmentation_run")
 
 
 def basket_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Association rules mined from the cleaned invoice lines."""
-    return basket_rules(_cleaned(spark, tables_dir)).rows
+    return basket_rules(_cleaned(spark, tables_dir, BASKET_COLUMNS)).reported("basket_rules_run")
 
 
 def revenue_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 30-day revenue forecast from the cleaned invoice lines."""
-    return revenue_forecast(_cleaned(spark, tables_dir)).rows
+    return revenue_forecast(_cleaned(spark, tables_dir, FORECAST_COLUMNS)).reported("revenue_forecast_run")
 
 
 def model_scorecard_job(spark: SparkSession, tables_dir: str) -> DataFrame:

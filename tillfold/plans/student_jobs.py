@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from tillfold.operators import features as FE
 from tillfold.operators import validation as V
 from tillfold.operators.profiling import category_counts, column_stats
-from tillfold.session import read_table
+from tillfold.session import new_work_path, read_table, write_and_reload, write_counts, write_report
 
 FEATURE_COLUMNS = (
     "student_id",
@@ -60,12 +60,22 @@ def allowed_students(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validated_students(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.apply_rules(students(spark, tables_dir), student_rules(spark, tables_dir))
+    """Students that pass every spec; reports how many."""
+    return _passing(V.check_rules(students(spark, tables_dir), student_rules(spark, tables_dir)), "apply_rules")
+
+
+def _passing(checked: DataFrame, job: str) -> DataFrame:
+    """Rows that no rule rejects; reports the rows kept and rejected."""
+    kept = F.col(V.REJECTED_BY).isNull()
+    counts = checked.agg(F.count_if(kept), F.count_if(~kept)).first()
+    write_counts(checked.sparkSession, job, rows_kept=counts[0], rows_rejected=counts[1])
+    return checked.where(kept).drop(V.REJECTED_BY)
 
 
 def validated_student_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Specs first, then every derived feature on the surviving rows."""
-    return FE.student_features(validated_students(spark, tables_dir)).select(*FEATURE_COLUMNS)
+    """Specs first, then every derived feature on the surviving rows; reports how many survive."""
+    checked = V.check_rules(students(spark, tables_dir), student_rules(spark, tables_dir))
+    return FE.student_features(_passing(checked, "student_validation_run")).select(*FEATURE_COLUMNS)
 
 
 def student_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,9 +152,8 @@ def invoice_rule_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def passing_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    checked = invoice_rule_results(spark, tables_dir)
-    return checked.where(F.col(V.REJECTED_BY).isNull()).drop(V.REJECTED_BY)
-
-
-def quarantined_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return invoice_rule_results(spark, tables_dir).where(F.col(V.REJECTED_BY).isNotNull())
+    """Lines that pass the invoice specs. The others are written to the report
+    ``quarantine`` with the rule that rejected them, and both are counted."""
+    checked = write_and_reload(invoice_rule_results(spark, tables_dir), new_work_path(spark, "checked-lines"))
+    write_report(checked.where(F.col(V.REJECTED_BY).isNotNull()), "invoice_rule_check", "quarantine")
+    return _passing(checked, "invoice_rule_check")

@@ -1,30 +1,17 @@
-"""Session-level helpers: table loading and the shared work folder."""
+"""Session-level helpers: table loading, the shared work folder and job reports."""
 
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One Parquet table ``<tables_dir>/<name>.parquet``."""
-    return spread_small_scan(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has task slots.
-
-    A small table stored as one file with one row group is read by a single
-    task, and every row-wise step after it (text parsing, cleaning) would
-    then run on one core. Such a scan is redistributed round-robin, which
-    costs one shuffle of a small table. Large tables have many more splits
-    than slots and are returned untouched, with no extra shuffle.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -54,3 +41,23 @@ def write_and_reload(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and read it back, cutting lineage."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_report(table: DataFrame, job: str, name: str) -> None:
+    """Append what a job reports beside its result to ``reports/<job>/<name>``
+    below the shared folder, stamped with the time of the run."""
+    stamped = table.withColumn("reported_at", F.lit(datetime.now()))
+    stamped.write.mode("append").parquet(f"{shared_dir(table.sparkSession)}/reports/{job}/{name}")
+
+
+def write_counts(spark: SparkSession, job: str, **counts: int) -> None:
+    """Report one row of counters under the name ``counts``."""
+    row = tuple(int(n or 0) for n in counts.values())
+    write_report(spark.createDataFrame([row], ", ".join(f"{c} long" for c in counts)), job, "counts")
+
+
+def read_report(spark: SparkSession, job: str, name: str) -> DataFrame:
+    """The latest report of that name."""
+    reports = spark.read.parquet(f"{shared_dir(spark)}/reports/{job}/{name}")
+    latest = reports.agg(F.max("reported_at")).first()[0]
+    return reports.where(F.col("reported_at") == F.lit(latest)).drop("reported_at")
