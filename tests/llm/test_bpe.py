@@ -18,7 +18,9 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark):
     texts += ["", "a" * 30_000, " " * 5000, "Zyzzogeton" * 300, None]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     own = library()
-    got = {r.doc_id: r for r in decode_texts(encode_texts(rows)).collect()}
+    encoded = encode_texts(rows, decode=True)
+    got = {r.doc_id: r for r in decode_texts(encoded).collect()}
+    assert {r.doc_id: r.decoded for r in encoded.collect()} == {i: r.text for i, r in got.items()}
     for i, text in enumerate(texts):
         assert np.frombuffer(got[i].ids, "<u4").tolist() == own.encode_ordinary(text or ""), repr(text)
         assert bytes(got[i].text).decode() == (text or "")

@@ -11,8 +11,8 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import struct
 from collections import defaultdict
-from itertools import chain
 
 import numpy as np
 import regex
@@ -27,7 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 # Pieces whose ids a task remembers; the memory is emptied when it is full.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 250_000
 
 
 def read_ranks(path: str | None = None) -> list[bytes]:
@@ -52,6 +52,7 @@ class TokenTable:
 
     def __init__(self, tokens: list[bytes]):
         self.size = size = len(tokens)
+        self.tokens = tokens
         self.ranks = {token: rank for rank, token in enumerate(tokens)}  # for merges
         self.buckets = size // 3 + 1
         self.shift = [0] * self.buckets
@@ -115,42 +116,51 @@ class TokenTable:
         return ranks
 
 
-class PieceRanks(dict):
-    """Ranks of pieces seen lately, computed on first sight."""
+class PieceIds(dict):
+    """Packed ids of pieces seen lately, computed on first sight."""
 
     def __init__(self, table: TokenTable):
         super().__init__()
         self.table = table
 
-    def __missing__(self, piece: str) -> list[int]:
+    def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED_PIECES:
             self.clear()
         token = piece.encode()
         rank = self.table.rank(token)
-        self[piece] = ranks = [rank] if rank >= 0 else self.table.merged(token)
-        return ranks
+        ranks = (rank,) if rank >= 0 else self.table.merged(token)
+        self[piece] = ids = struct.pack(f"<{len(ranks)}I", *ranks)
+        return ids
+
+
+def spelled(ids: bytes, tokens: list[bytes]) -> bytes:
+    """The bytes that packed ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def encode_texts(docs: DataFrame, ranks_path: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, ranks_path: str | None = None, decode: bool = False, id_col: str = "doc_id", text_col: str = "text",
+) -> DataFrame:
     """Token ids of every whole text: one row per document with its ``ids``.
 
     ``ids`` is the usual packed form, little-endian unsigned 32-bit integers. Text that
-    looks like a special token is ordinary text. Null and empty texts have no ids.
+    looks like a special token is ordinary text. With ``decode`` the column ``decoded``
+    holds the bytes that the ids spell, to check them. Null and empty texts have no ids.
     Repeated rows each get their row; other columns are ignored. Row-wise; the broadcast
     is the vocabulary.
     """
     table = docs.sparkSession.sparkContext.broadcast(TokenTable(read_ranks(ranks_path)))
 
     def start():
-        pieces, split = PieceRanks(table.value), regex.compile(SPLIT_PATTERN)
+        pieces, split = PieceIds(table.value), regex.compile(SPLIT_PATTERN)
 
-        def ids(text: bytes) -> bytes:
-            found = map(pieces.__getitem__, split.findall(text.decode()))
-            return np.array(list(chain.from_iterable(found)), "<u4").tobytes()
+        def encode(texts: list[bytes]) -> dict[str, list[bytes]]:
+            ids = [b"".join(map(pieces.__getitem__, split.findall(text.decode()))) for text in texts]
+            return {"ids": ids, "decoded": [spelled(row, table.value.tokens) for row in ids] if decode else []}
 
-        return lambda texts: {"ids": [ids(text) for text in texts]}
+        return encode
 
-    return map_texts(docs, "ids binary", start, id_col, text_col)
+    return map_texts(docs, "ids binary, decoded binary" if decode else "ids binary", start, id_col, text_col)
 
 
 def decode_texts(encoded: DataFrame, ranks_path: str | None = None, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
@@ -158,10 +168,6 @@ def decode_texts(encoded: DataFrame, ranks_path: str | None = None, id_col: str
     tokens = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def start():
-        spell = tokens.value.__getitem__
-        return lambda rows: {
-            "ids": rows,
-            "text": [b"".join(map(spell, np.frombuffer(row, "<u4").tolist())) for row in rows],
-        }
+        return lambda rows: {"ids": rows, "text": [spelled(row, tokens.value) for row in rows]}
 
     return map_texts(encoded, "ids binary, text binary", start, id_col, ids_col)

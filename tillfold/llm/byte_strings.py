@@ -13,6 +13,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -120,7 +121,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = 50, id_col: str = "doc_
 
         Of equal stretches only the smallest document's is sorted. Its copies go as a whole.
         """
-        asked = table.filter(pa.compute.invert(table.column("known")))
+        asked = table.filter(pc.invert(table.column("known")))
         owners, starts, sizes = (unpacked(asked, c) for c in ("docs", "starts", "sizes"))
         content, ends = b"".join(asked.column("content").to_pylist()), np.cumsum(sizes)
         holder: dict[bytes, int] = {}

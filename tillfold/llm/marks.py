@@ -15,11 +15,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillfold.llm.texts import utf8_column
+from tillfold.llm.texts import bound_batches, utf8_column
 
 BASE = 0x5851F42D4C957F2B
 NO_ID = np.iinfo(np.int64).max
@@ -67,6 +67,7 @@ def window_marks(symbols: np.ndarray, window: int, gram: int) -> np.ndarray:
 
 def count_parts(docs: DataFrame, text_col: str, part_bytes: int = PART_BYTES) -> int:
     """Parts of about ``part_bytes`` of text, at least as many as the session shuffles into; an odd number."""
+    bound_batches(docs.sparkSession)
     total = docs.agg(F.sum(F.octet_length(text_col).cast("long"))).first()[0] or 0
     return max(int(total // part_bytes), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))) | 1
 
@@ -150,7 +151,7 @@ def answers(entries: DataFrame, parts: int, with_first: bool, dtype: type = np.u
 
     def settle(table: pa.Table) -> pa.Table:
         known = table.filter(table.column("known"))
-        docs, values, place, count = holders_in_order(*unpack(table.filter(pa.compute.invert(table.column("known"))), dtype))
+        docs, values, place, count = holders_in_order(*unpack(table.filter(pc.invert(table.column("known"))), dtype))
         shared = (count > 1) if with_first else (place > 0)
         more_docs, more_values = unpack(known, dtype)
         docs, values = np.r_[docs[shared], more_docs], np.r_[values[shared], more_values]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillfold.llm.passages import kept_text
-from tillfold.llm.texts import utf8_column
+from tillfold.llm.texts import bound_batches, utf8_column
 
 MAX_REPEATS = 3
 BLOCK_WORDS = 64
@@ -148,6 +148,7 @@ def mix_sources(
 
 def mixed_texts(mixed: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows that a mix holds: each document as often as it is taken, with the words taken that time."""
+    bound_batches(mixed.sparkSession)
     schema = mixed.drop("ranges").schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

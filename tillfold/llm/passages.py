@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -108,7 +108,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "doc
         rows = left.column("row").combine_chunks()
         columns = dict(zip((f.name for f in rows.type), rows.flatten()))
         kept = pa.array(texts, pa.binary()).cast(pa.string())
-        columns[text_col] = pa.compute.if_else(columns[text_col].is_null(), None, kept)
+        columns[text_col] = pc.if_else(columns[text_col].is_null(), None, kept)
         columns |= {"n_words": pa.array(n_words), "n_removed": pa.array(n_removed)}
         return pa.Table.from_arrays([columns[f.name].cast(f.type) for f in arrow], schema=arrow)
 

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillfold.llm.texts import map_texts, utf8_column
+from tillfold.llm.texts import bound_batches, map_texts, utf8_column
 from tillfold.session import new_work_path, write_and_reload
 
 BUCKETS = 1 << 18
@@ -106,6 +106,7 @@ def train_quality_model(labelled: DataFrame, text_col: str = "text", label_col:
     are empty. With fewer than two classes every text scores the share of good labels, or one
     half without labels.
     """
+    bound_batches(labelled.sparkSession)
     rows = labelled.where(F.col(label_col).isin(0, 1)).select(
         F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"), F.xxhash64(text_col).alias("place")
     )

@@ -31,12 +31,11 @@ def licenses_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_digests(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Token count of every text, with digests of its ids and of the text decoded from them."""
-    decoded = bpe.decode_texts(bpe.encode_texts(docs, ranks_path), ranks_path)
-    return decoded.select(
+    return bpe.encode_texts(docs, ranks_path, decode=True).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

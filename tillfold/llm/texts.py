@@ -5,13 +5,21 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-# Rows worked on at once; keeps few texts and results in a worker's memory.
-SLICE_ROWS = 512
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Send Python tasks of this session a few megabytes at a time.
+
+    Batches are otherwise cut by rows only up to a much larger size, and with
+    long texts the buffers on both sides then outgrow an executor.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def utf8_column(column: pa.Array) -> list[bytes]:
@@ -31,11 +39,12 @@ def map_texts(
 
     ``start`` runs once per task, so it can build tables that all batches use.
     """
+    bound_batches(docs.sparkSession)
     struct = StructType.fromDDL(f"{id_col} long, {schema}")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns_of, arrow = start(), to_arrow_schema(struct)
-        for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, len(b), SLICE_ROWS)):
+        for batch in batches:
             found = columns_of(utf8_column(batch.column(1)))
             columns = [batch.column(0), *(found[name] for name in arrow.names[1:])]
             yield pa.RecordBatch.from_arrays(

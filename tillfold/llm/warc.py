@@ -17,10 +17,11 @@ from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillfold.llm.texts import bound_batches
 from tillfold.session import new_work_path, write_and_reload
 
 MAGIC = b"\x1f\x8b\x08"
@@ -34,10 +35,10 @@ RECORDS = (
 _ID = "urn:record:"
 
 
-def file_system(folder: str) -> tuple[pa.fs.FileSystem, str]:
+def file_system(folder: str) -> tuple[fs.FileSystem, str]:
     """The store that holds a folder or file, by its URI, and the path in it."""
     uri = re.sub("^file:/(?!/)", "file:///", folder)
-    return pa.fs.FileSystem.from_uri(uri) if "://" in uri else (pa.fs.LocalFileSystem(), uri)
+    return fs.FileSystem.from_uri(uri) if "://" in uri else (fs.LocalFileSystem(), uri)
 
 
 def record_bytes(kind: str, record: int | None, uri: str | None, original: int | None, digest: str, payload: bytes, date: str) -> bytes:
@@ -72,6 +73,7 @@ def write_archives(
     ``folder`` must be reachable from every executor. Files have fresh names, and only those that
     a successful task reports count, so a retried task leaves nothing to read twice.
     """
+    bound_batches(pages.sparkSession)
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(uri_col).alias("uri"), payload.alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
