@@ -3,9 +3,11 @@
 import datetime as dt
 import os
 
+from tillfold.operators import baskets as B
 from tillfold.operators import forecast as FC
 from tillfold.operators import segmentation as S
 from tillfold.plans import invoice_jobs, retail_run, student_jobs
+from tillfold.plans.segment_moves import yearly_segments
 from tillfold.session import read_report
 
 LINES = "InvoiceNo long, CustomerID long, InvoiceDate string, ProductName string, Quantity long, UnitPrice double, shipping string, store string, note string, received_at timestamp_ntz"
@@ -88,18 +90,50 @@ def test_trend_holdout_and_previews(spark):
     assert parts == ["train"] * 8 + ["test"] * 2 + ["forecast"] * 4
 
 
-def test_run_from_delimited_files_without_quantities(spark, scratch):
-    """Made-up shop files: two delimiters, an extra column, no quantity."""
+def test_run_from_dropped_files_without_quantities(spark, scratch):
+    """Made-up shop files: two delimiters, no quantities, and a member log that is no sales file."""
     folder = os.path.join(scratch, "feed")
     os.makedirs(folder)
     with open(os.path.join(folder, "a.csv"), "w") as f:
-        f.write("InvoiceNo,Member_id,CustomerID,Date,itemDescription,UnitPrice,Aisle\n")
-        f.writelines(f"{i},m,{i % 5},2024-01-{1 + i % 28:02d} 10:00:00,Milk,{i % 4 + 1}.5,A{i}\n" for i in range(30))
+        f.write("InvoiceNo,CustomerID,Date,itemDescription,UnitPrice,Country\n")
+        f.writelines(f"{i},{i % 5},1/{1 + i % 28}/2024 10:00,Milk,{i % 4 + 1}.5,VN\n" for i in range(30))
     with open(os.path.join(folder, "b.csv"), "w") as f:
-        f.write("invoiceno;customerid;invoicedate;productname;unitprice\n100;7;1/5/2024 9:00;Jam;2.0\n")
+        f.write("invoiceno;customerid;invoicedate;productname;unitprice;quantity\n100;7;1/5/2024 9:00;Jam;2.0;1\n")
+    with open(os.path.join(folder, "c.csv"), "w") as f:
+        f.write("Member_number,itemDescription\n1,Milk\n")
     run = retail_run.retail_run_from_files(spark, folder, os.path.join(scratch, "out"))
-    assert {"aisle", "member_id", "ProductName", "TotalAmount"} <= set(run.rows.columns) and "Quantity" not in run.rows.columns
-    assert run.rows.count() == 31 and run.skipped == []
-    amounts = {r.InvoiceNo: r.TotalAmount for r in run.rows.collect()}
-    assert amounts[0] == 1.5 and amounts[100] == 2.0
+    assert run.rows.columns == ["InvoiceNo", "CustomerID", "InvoiceDate", "ProductName", "Quantity", "UnitPrice", "country", "store", "TotalAmount"]
+    rows = {r.InvoiceNo: r for r in run.rows.collect()}
+    assert len(rows) == 31 and run.skipped == []
+    assert (rows[0].TotalAmount, rows[0].Quantity, rows[0].InvoiceDate, rows[0].country) == (1.5, 1.0, "2024/01/01", "VN")
+    assert [(r.file_name, r.reason) for r in read_report(spark, "retail_files_run", "left_out").collect()] == [("c.csv", "no sales columns")]
     assert any(name.endswith(".csv") for name in os.listdir(os.path.join(scratch, "out", "export_csv")))
+
+
+def test_recommendations_follow_applying_rules(spark):
+    baskets = spark.createDataFrame([(1, ["A"]), (2, ["A", "B"]), (3, ["A"]), (4, ["C"]), (5, ["A", "B", "C"])], "Member_number long, items array<string>")
+    rules = spark.createDataFrame([(["A"], ["B"], 0.5), (["A", "B"], ["C"], 0.4), (["A"], ["B", "C"], 0.3), (["B"], ["C"], 0.6)], "antecedents array<string>, consequents array<string>, confidence double")
+    got = sorted(map(tuple, B.recommendations(baskets, rules).collect()))
+    assert got == [(1, "B", 0.5), (1, "C", 0.3), (2, "C", 0.6), (3, "B", 0.5), (3, "C", 0.3)]
+
+
+def test_segments_of_one_year_place_the_next(spark, scratch):
+    rows = []
+    for customer, (lines_before, lines_after) in {1: (1, 30), 2: (1, 0), 3: (30, 30), 4: (30, 1), 5: (0, 30), 6: (12, 12), 7: (12, 0)}.items():
+        rows += [(customer, f"6/{1 + i % 28}/2023 9:00", 10.0) for i in range(lines_before)]
+        rows += [(customer, f"6/{1 + i % 28}/2024 9:00", 10.0) for i in range(lines_after)]
+    lines = spark.createDataFrame(rows, "CustomerID long, InvoiceDate string, TotalAmount double")
+    got = {r.CustomerID: r for r in yearly_segments(lines, 2023, "moves_test").collect()}
+    assert sorted(got) == [1, 2, 3, 4, 5, 6, 7]
+    assert got[1].segment_2024 == got[3].segment_2024 == got[5].segment_2024 == got[3].segment_2023
+    assert got[5].segment_2023 is None and got[2].segment_2024 is None and got[2].Monetary is None
+    assert got[4].segment_2024 == got[1].segment_2023 == got[2].segment_2023 and got[4].Frequency == 1
+    assert sum(r.customers for r in read_report(spark, "moves_test", "moves").collect()) == 7
+
+
+def test_price_only_lines_forecast_their_prices(spark):
+    df = spark.createDataFrame(lines(), LINES).drop("Quantity")
+    got = retail_run.price_only_forecast(df).orderBy("Date").collect()
+    assert [r.part for r in got] == ["train"] * 32 + ["test"] * 8 + ["forecast"] * 30
+    assert {r.Sales for r in got[:40]} == {3.0} and abs(got[-1].Sales - 3.0) < 1e-6
+    assert read_report(spark, "price_only_forecast_run", "customer_segments").count() == 7

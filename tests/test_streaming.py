@@ -134,3 +134,24 @@ def test_batches_of_a_losing_attempt_are_merged_again(spark, scratch):
         rows.write.parquet(os.path.join(scratch, "customers", part, "version=1", "attempt=zz"))
     table.merge(lines, day)
     assert {r["CustomerID"]: r["Frequency"] for r in table.read().collect()} == {10: 3, 11: 1, 12: 1}
+
+
+def test_streamed_lines_are_cleaned_with_values_learned_once(spark, scratch):
+    schema = "InvoiceNo long, CustomerID long, InvoiceDate string, ProductName string, Quantity long, UnitPrice double, shipping string, received_at timestamp_ntz"
+    past = [(i, 1, "1/1/2024 9:00", "milk", 1 + i % 3, 2.0 + i % 2, "$4.50", _t(1)) for i in range(20)]
+    new = [
+        (50, 1, "1/2/2024 9:00", " bread ", None, 2.0, "free", _t(2)),
+        (50, 1, "1/2/2024 9:00", "bread", None, 2.0, "free", _t(2)),  # equal only after cleaning
+        (50, 1, "1/2/2024 9:00", "bread", None, 2.0, "free", _t(2)),
+        (51, 1, None, None, 9000, None, "7", _t(3)),
+    ]
+    folder, landed, target, saved, *ckpts = (os.path.join(scratch, x) for x in ("in", "landed", "out", "values", "c1", "c2"))
+    history = spark.createDataFrame(past, schema)
+    for rows in (new[:2], new[2:]):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(folder)
+        IS.start_line_landing(IS.line_stream(spark, folder, history.schema), landed, ckpts[0]).awaitTermination()
+        values = IS.saved_cleaning_values(history, saved)
+        IS.start_line_cleaning(IS.line_stream(spark, landed, history.schema), values, target, ckpts[1]).awaitTermination()
+        history = history.limit(0)  # what is learned is saved, so the history is not read again
+    got = sorted((r.InvoiceNo, r.ProductName, r.Quantity, r.UnitPrice, r.shipping) for r in spark.read.parquet(target).collect())
+    assert len(got) == 3 and [g[:3] for g in got[:2]] == [(50, "Bread", 2.0)] * 2 and got[2][1] == "Milk" and got[2][2] < 10

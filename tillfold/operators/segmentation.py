@@ -79,20 +79,31 @@ def standin_segments(features: DataFrame) -> DataFrame:
     )
 
 
-def standardize_features(features: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
-    """Z-score each feature with the population standard deviation.
+def feature_stats(features: DataFrame, columns: Sequence[str] = FEATURES) -> dict[str, tuple[float | None, float | None]]:
+    """Mean and population standard deviation of each feature."""
+    row = features.agg(
+        *[F.avg(F.col(c).cast("double")).alias(f"m_{c}") for c in columns],
+        *[F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}") for c in columns],
+    ).first()
+    return {c: (row[f"m_{c}"], row[f"s_{c}"]) for c in columns}
+
+
+def standardize_features(
+    features: DataFrame,
+    columns: Sequence[str] = FEATURES,
+    stats: dict[str, tuple[float | None, float | None]] | None = None,
+) -> DataFrame:
+    """Z-score each feature with the population standard deviation, of these
+    rows or as given by ``stats``.
 
     A constant feature becomes 0; nulls stay null and are left out of the
     statistics. The means and deviations come from one aggregate and are
     inlined as literals.
     """
-    stats = features.agg(
-        *[F.avg(F.col(c).cast("double")).alias(f"m_{c}") for c in columns],
-        *[F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}") for c in columns],
-    ).first()
+    stats = feature_stats(features, columns) if stats is None else stats
     exprs = {}
     for c in columns:
-        mean, std = stats[f"m_{c}"], stats[f"s_{c}"]
+        mean, std = stats[c]
         v = F.col(c).cast("double")
         if mean is None:
             exprs[c] = v

@@ -24,13 +24,25 @@ IGNORE = ("InvoiceNo", "CustomerID")
 DATE_COLUMNS = ("InvoiceDate",)
 
 
+@dataclass
+class CleaningValues:
+    """What cleaning learns from a table: the share of numeric text per text
+    column, medians, most frequent values and outlier fences."""
+
+    votes: dict[str, float]
+    medians: dict[str, float | None]
+    modes: dict[str, str | None]
+    fences: dict[str, tuple[float, float] | None]
+
+
 @dataclass
 class CleanResult:
-    """Cleaned rows and what cleaning did to them."""
+    """Cleaned rows, what cleaning did to them and the values it used."""
 
     rows: DataFrame
     audit: dict[str, int]
     staged: list[DataFrame]
+    values: CleaningValues
 
     def audit_frame(self) -> DataFrame:
         spark = self.rows.sparkSession
@@ -121,4 +133,19 @@ def clean_invoice_lines(
         "missing_filled": missing,
         "outliers_capped": capped,
     }
-    return CleanResult(rows=cleaned, audit=audit, staged=[deduped, blanked])
+    values = CleaningValues(votes, medians, modes, fences)
+    return CleanResult(rows=cleaned, audit=audit, staged=[deduped, blanked], values=values)
+
+
+def clean_with(
+    df: DataFrame,
+    values: CleaningValues,
+    ignore: Sequence[str] = IGNORE,
+    date_columns: Sequence[str] = DATE_COLUMNS,
+) -> DataFrame:
+    """Clean each line on its own with values learned before; works on streams."""
+    keep_text = [*ignore, *date_columns]
+    typed = C.coerce_numeric(C.trim_strings(with_total_amount(df), keep_text), keep_text, votes=values.votes)
+    blanked = C.blank_to_null(C.title_case_strings(typed, ignore))
+    imputed = C.impute_mode(C.impute_median(blanked, ignore, medians=values.medians), keep_text, modes=values.modes)
+    return C.cap_outliers(imputed, ignore, fences=values.fences)

@@ -8,9 +8,10 @@ given.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillfold.functions.dates import parse_month_first_minutes
@@ -86,11 +87,12 @@ def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     return W.workbook_rows(W.list_workbooks(spark, folder))
 
 
-def typed_feed_transactions(feed: DataFrame) -> DataFrame:
+def typed_feed_transactions(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Feed text rows as typed transactions.
 
     Ids become whole numbers when they are digits only; the date is read
-    month-first; quantities and prices are read as signed decimals.
+    month-first; quantities and prices are read as signed decimals. Columns in
+    ``keep`` pass unchanged.
     """
     trimmed = {c: strip_ws(F.col(c)) for c in ("InvoiceNo", "CustomerID", "Quantity", "UnitPrice")}
 
@@ -109,10 +111,11 @@ def typed_feed_transactions(feed: DataFrame) -> DataFrame:
         strip_ws(F.col("ProductName")).alias("ProductName"),
         number("Quantity").alias("Quantity"),
         number("UnitPrice").alias("UnitPrice"),
+        *keep,
     ).withColumn("TotalAmount", F.col("Quantity") * F.col("UnitPrice"))
 
 
-def typed_workbook_transactions(rows: DataFrame) -> DataFrame:
+def typed_workbook_transactions(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     timed = W.workbook_invoice_time(rows)
     return timed.select(
         F.col("book_name").alias("source"),
@@ -124,6 +127,7 @@ def typed_workbook_transactions(rows: DataFrame) -> DataFrame:
         "Quantity",
         "UnitPrice",
         "TotalAmount",
+        *keep,
     )
 
 
@@ -135,28 +139,36 @@ def unified_transactions(spark: SparkSession, feed_folder: str, book_folder: str
     return typed_feed_transactions(feed).unionByName(typed_workbook_transactions(books))
 
 
-ID_COLUMNS = ("InvoiceNo", "CustomerID")
+def is_sales_header(names: Column) -> Column:
+    """Whether canonical header names hold a product and something to charge for."""
+    return F.array_contains(names, "ProductName") & (
+        F.array_contains(names, "Quantity") | F.array_contains(names, "UnitPrice")
+    )
 
 
-def _with_number_ids(rows: DataFrame) -> DataFrame:
-    """Text ids that are digits only as whole numbers, others null."""
-    ids = {c: strip_ws(F.col(c)) for c in ID_COLUMNS if c in rows.columns}
-    return rows.withColumns({c: F.when(t.rlike(WHOLE_NUMBER), t.try_cast("long")) for c, t in ids.items()})
+def shop_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sale in the delimited files and workbooks of ``folder``, typed, with the
+    country and store as read. Files without quantities have one unit per line."""
+    columns = (*D.CANONICAL_FEED_COLUMNS, "store")
+    lines = D.line_columns(D.read_text_files(spark, folder), columns).where(is_sales_header(F.col("header_names")))
+    counted = F.array_contains("header_names", "Quantity")
+    lines = lines.withColumn("Quantity", F.when(counted, F.col("Quantity")).otherwise("1"))
+    books = W.workbook_rows(W.list_workbooks(spark, folder)).withColumn("country", F.lit(None).cast("string"))
+    places = ("country", "store")
+    rows = typed_feed_transactions(lines, places).unionByName(typed_workbook_transactions(books, places))
+    return rows.select(*(c for c in rows.columns if c not in ("source", "row_no", "TotalAmount")), "TotalAmount")
 
 
-def delimited_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Every kept line of the delimited files in ``folder`` with every column
-    that any of them has, under its canonical name."""
+def files_left_out(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and files of ``folder`` that :func:`shop_transactions` leaves out, with the reason."""
     files = D.read_text_files(spark, folder)
-    names = D.header_names(files).where(~F.col("clash")).select("canonical_name").distinct().collect()
-    columns = sorted(r["canonical_name"] for r in names if r["canonical_name"])
-    return _with_number_ids(D.line_columns(files, columns).drop("file_name", "line_no"))
-
-
-def workbook_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Every row of the workbooks in ``folder`` with every column that any of
-    them has, under its canonical name."""
-    cells = W.workbook_cells(W.list_workbooks(spark, folder)).withColumn("name", canonical_name_col(F.col("column_name")))
-    columns = sorted(r["name"] for r in cells.select("name").distinct().collect() if r["name"])
-    rows = cells.groupBy("book_name", "row_no").pivot("name", columns).agg(F.first("value_text"))
-    return _with_number_ids(rows.drop("book_name", "row_no"))
+    names = F.transform("names", lambda h: canonical_name_col(h))
+    others = D.file_headers(files).where(~is_sales_header(names)).select(
+        "file_name",
+        F.lit(1).cast("long").alias("line_no"),
+        F.lit("no sales columns").alias("reason"),
+        F.size("names").alias("field_count"),
+        F.size("names").alias("header_count"),
+        F.col("header").alias("line"),
+    )
+    return D.feed_rejections(files).unionByName(others)

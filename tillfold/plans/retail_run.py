@@ -22,13 +22,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillfold.functions.dates import parse_invoice_time
+from tillfold.functions.dates import as_invoice_time
 from tillfold.operators import baskets as B
 from tillfold.operators import forecast as FC
 from tillfold.operators import segmentation as S
 from tillfold.operators.columns import drop_columns
 from tillfold.operators.profiling import missing_report
-from tillfold.plans.ingest_jobs import delimited_table, workbook_table
+from tillfold.plans.ingest_jobs import files_left_out, shop_transactions
 from tillfold.plans.cleaning import DATE_COLUMNS, IGNORE, clean_invoice_lines
 from tillfold.session import new_work_path, read_table, write_and_reload, write_report
 from tillfold.sources.csv_export import read_csv_text, write_csv
@@ -199,7 +199,7 @@ def export_rows(cleaned: DataFrame, date: str = "InvoiceDate") -> DataFrame:
     """
     if date not in cleaned.columns:
         return cleaned
-    return cleaned.withColumn(date, F.date_format(parse_invoice_time(F.col(date)), "yyyy/MM/dd"))
+    return cleaned.withColumn(date, F.date_format(as_invoice_time(F.col(date), cleaned.schema[date].dataType), "yyyy/MM/dd"))
 
 
 def export_csv(df: DataFrame, folder: str) -> DataFrame:
@@ -301,13 +301,29 @@ def retail_batch_run(
     return RunResult(rows=exported, steps=steps, skipped=skipped)
 
 
-def retail_run_from_files(spark: SparkSession, folder: str, out_dir: str, workbooks: bool = False, **options) -> RunResult:
-    """The whole job on the delimited files, or the workbooks, that shops dropped
-    in ``folder``. All their columns are kept; ``options`` are those of
+def retail_run_from_files(spark: SparkSession, folder: str, out_dir: str, **options) -> RunResult:
+    """The whole job on the delimited files and workbooks that shops dropped in
+    ``folder``; reports the lines and files left out. ``options`` are those of
     :func:`retail_batch_run`."""
-    read = workbook_table if workbooks else delimited_table
-    lines = write_and_reload(read(spark, folder), f"{out_dir.rstrip('/')}/loaded")
-    return retail_batch_run(spark, lines, out_dir, **options)
+    write_report(files_left_out(spark, folder), "retail_files_run", "left_out")
+    lines = write_and_reload(shop_transactions(spark, folder), f"{out_dir.rstrip('/')}/loaded")
+    return retail_batch_run(spark, lines, out_dir, **{"ignore": (*IGNORE, "country", "store")} | options)
+
+
+def price_only_forecast(lines: DataFrame, periods: int = PERIODS) -> DataFrame:
+    """Daily revenue and its forecast from lines without quantities, each one unit.
+
+    Customer segments by the same revenue and the hold-out errors are reported.
+    """
+    columns = sorted({*SEGMENT_COLUMNS, *FORECAST_COLUMNS})
+    result = clean_invoice_lines(lines, columns=columns)
+    cleaned = write_and_reload(result.rows, new_work_path(lines.sparkSession, "price-only"))
+    result.release()
+    customers = segment_customers(cleaned)
+    write_report(customers.reported("price_only_forecast_run"), "price_only_forecast_run", "customer_segments")
+    forecast = revenue_forecast(cleaned, periods)
+    forecast.reported("price_only_forecast_run")
+    return forecast.steps["forecast_timeline"]
 
 
 # ---------------------------------------------------------------- table entry points

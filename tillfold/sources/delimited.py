@@ -60,8 +60,10 @@ def sniff_delimiter(header: Column) -> Column:
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file below ``path``: ``file_name`` and its whole text."""
+    """One row per text file below ``path``: ``file_name`` and its whole text.
+    Workbooks in the same folder are left to their own reader."""
     whole = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    whole = whole.where(~F.col("_metadata.file_name").endswith(".xlsx"))
     return whole.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text"))
 
 
@@ -167,7 +169,7 @@ def feed_rows(
 ) -> DataFrame:
     """The canonical columns of every kept data line as text, and
     ``TotalAmount`` from Quantity and UnitPrice."""
-    out = line_columns(files, CANONICAL_FEED_COLUMNS, missing, require)
+    out = line_columns(files, CANONICAL_FEED_COLUMNS, missing, require).drop("header_names")
     return out.withColumn("TotalAmount", read_decimal(F.col("Quantity")) * read_decimal(F.col("UnitPrice")))
 
 
@@ -175,7 +177,7 @@ def line_columns(
     files: DataFrame, columns: Sequence[str], missing: Sequence[str] = FEED_MISSING_TOKENS, require: Sequence[str] = ()
 ) -> DataFrame:
     """One row per kept data line with the named canonical columns as text,
-    null where the file lacks them.
+    null where the file lacks them, and the file's canonical ``header_names``.
 
     Files whose header puts two positions on one canonical name are left
     out; :func:`header_names` reports them.
@@ -191,7 +193,9 @@ def line_columns(
     for name in columns:
         pos = F.array_position(F.col("canon"), F.lit(name))
         cols[name] = F.when(pos > 0, F.get(F.col("values"), (pos - 1).cast("int")))
-    return keyed.select("file_name", "line_no", *[cols[n].alias(n) for n in columns])
+    return keyed.select(
+        "file_name", "line_no", *[cols[n].alias(n) for n in columns], F.col("canon").alias("header_names")
+    )
 
 
 OVERLONG_LINE = "more fields than header"
