@@ -144,10 +144,14 @@ def license_spans(
     def start():
         automaton = NoticeAutomaton([words for words, _ in keys])
         sizes, names = [len(words) for words, _ in keys], [label for _, label in keys]
-        # A state's phrases: those that end where the state's strings end, as (length, phrase).
-        whole = [
-            [(sizes[n], n) for n, end in ends if n < n_phrases and end == sizes[n]] for ends in automaton.ends
-        ]
+        # A state's phrases, as (length, phrase): those among its own strings, then those that these strings end with.
+        whole: list[list[tuple[int, int]]] = [[] for _ in automaton.ends]
+        for state in sorted(range(1, len(whole)), key=automaton.length.__getitem__):
+            shorter = automaton.link[state]
+            whole[state] = [
+                (sizes[n], n) for n, end in automaton.ends[state]
+                if n < n_phrases and automaton.length[shorter] < end == sizes[n] <= automaton.length[state]
+            ] + whole[shorter]
         parts = [[(n, end) for n, end in ends if n >= n_phrases] for ends in automaton.ends]
 
         def scan(text: bytes) -> tuple:
