@@ -2,6 +2,7 @@ import os
 import random
 
 import numpy as np
+import xxhash
 from pyspark.sql import functions as F
 
 from tillfold.llm import queries
@@ -33,6 +34,17 @@ def test_odd_texts_labels_and_single_classes(spark):
     assert score_quality(frame.limit(0), only).collect() == []
 
 
+def test_words_whose_hashes_end_alike_keep_their_own_weights(spark):
+    seen, number = {}, 100_000
+    while (ending := xxhash.xxh3_64_intdigest(b"wx%d" % number) % (1 << 18)) not in seen:
+        seen[ending] = number
+        number += 1
+    rows = [(2 * i + label, f"x{word} n{i + 100}", label) for i in range(60) for label, word in enumerate((seen[ending], number))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    scores = {r.doc_id: r.score for r in score_quality(frame, train_quality_model(frame)).collect()}
+    assert min(scores[i] for i in range(1, 120, 2)) > max(scores[i] for i in range(0, 120, 2))
+
+
 def test_hinge_machine_reaches_the_optimum():
     rng = np.random.default_rng(1)
     rows = [np.sort(rng.choice(12, 4, replace=False)) for _ in range(80)]

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from tillfold.llm.texts import bound_batches, map_texts, utf8_column
 from tillfold.session import new_work_path, write_and_reload
 
-BUCKETS = 1 << 18
 SAMPLE = 12_000
 
 # Shapes of characters: letters by case, digits as 0; runs of a letter shape are cut to two.
@@ -37,8 +36,8 @@ def shape(word: bytes) -> bytes:
     return word[:2] + b"~" + word[-3:]
 
 
-def ngram_buckets(text: bytes) -> np.ndarray:
-    """Buckets of the text's distinct words and of its distinct runs of one and two word shapes."""
+def ngram_hashes(text: bytes) -> np.ndarray:
+    """Sorted 64-bit hashes of the text's distinct words and of its distinct runs of one and two word shapes."""
     words = text.split()
     shapes = {word: shape(word) for word in {*words}}
     line = [shapes[word] for word in words]
@@ -47,18 +46,27 @@ def ngram_buckets(text: bytes) -> np.ndarray:
     if repeats:
         grams.add(b"= %d" % min(9, 10 * repeats // len(words)))
     grams.add(b"words %d" % len(words).bit_length())
-    return np.unique(np.fromiter((xxhash.xxh3_64_intdigest(g) % BUCKETS for g in grams), np.int32, len(grams)))
+    return np.unique(np.fromiter(map(xxhash.xxh3_64_intdigest, grams), np.uint64, len(grams)))
+
+
+def places(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Where those of ``hashes`` that are known stand in the sorted array ``known``."""
+    at = np.searchsorted(known, hashes)
+    inside = at < len(known)
+    at = at[inside]
+    return at[known[at] == hashes[inside]]
 
 
 @dataclass
 class QualityModel:
+    known: np.ndarray  # sorted hashes of the n-grams that have a weight
     weights: np.ndarray
     bias: float
     slope: float
     offset: float
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
-        margins = np.array([self.weights[ngram_buckets(t)].sum() + self.bias for t in texts])
+        margins = np.array([self.weights[places(self.known, ngram_hashes(t))].sum() + self.bias for t in texts])
         return 1 / (1 + np.exp(-np.clip(self.slope * margins + self.offset, -30, 30)))
 
 
@@ -97,14 +105,33 @@ def fit_probability(margins: np.ndarray, labels: np.ndarray) -> tuple[float, flo
     return float(a), float(b)
 
 
+def count_texts(read: DataFrame, known: np.ndarray) -> np.ndarray:
+    """How many texts of label 0 and of label 1 hold each known n-gram."""
+    shared = read.sparkSession.sparkContext.broadcast(known)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, len(shared.value)), np.int64)
+        for batch in batches:
+            for label, grams in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                counts[label, places(shared.value, np.frombuffer(grams, np.uint64))] += 1
+        at = np.flatnonzero(counts.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[0, at]), pa.array(counts[1, at])], names=["gram", "bad", "good"])
+
+    parts = read.select("label", "grams").mapInArrow(count, "gram long, bad long, good long").groupBy("gram")
+    totals = parts.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toArrow()
+    counts = np.zeros((2, len(known)))
+    counts[:, totals["gram"].to_numpy()] = totals["bad"].to_numpy(), totals["good"].to_numpy()
+    return counts
+
+
 def train_quality_model(labelled: DataFrame, text_col: str = "text", label_col: str = "label", sample: int = SAMPLE) -> QualityModel:
     """Fit a model to texts labelled 1 (good) or 0.
 
-    N-gram rates are counted over all labelled texts. The machine is fitted on at most
-    ``sample`` of them, those with the smallest content hashes, a fifth of which serve to
-    turn margins into probabilities. Rows with other labels or none are ignored, null texts
-    are empty. With fewer than two classes every text scores the share of good labels, or one
-    half without labels.
+    The machine is fitted on at most ``sample`` texts, those with the smallest content hashes,
+    a fifth of which serve to turn margins into probabilities. The rates of its n-grams are
+    counted over all labelled texts; other n-grams would get no weight, so they are not counted.
+    Rows with other labels or none are ignored, null texts are empty. With fewer than two
+    classes every text scores the share of good labels, or one half without labels.
     """
     bound_batches(labelled.sparkSession)
     rows = labelled.where(F.col(label_col).isin(0, 1)).select(
@@ -113,33 +140,18 @@ def train_quality_model(labelled: DataFrame, text_col: str = "text", label_col:
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [ngram_buckets(text).tobytes() for text in utf8_column(batch.column(0))]
+            found = [ngram_hashes(text).tobytes() for text in utf8_column(batch.column(0))]
             yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(2), pa.array(found, pa.binary())], names=["label", "place", "grams"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, BUCKETS + 1), np.int64)  # the last place counts texts
-        for batch in batches:
-            for label, grams in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                counts[label, np.frombuffer(grams, np.int32)] += 1
-                counts[label, BUCKETS] += 1
-        at = np.flatnonzero(counts.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[0, at]), pa.array(counts[1, at])], names=["bucket", "bad", "good"])
-
     # The texts are read once; what follows needs only their n-grams.
     read = write_and_reload(
         rows.mapInArrow(features, "label int, place long, grams binary"), new_work_path(labelled.sparkSession, "ngrams")
     )
-    totals = read.select("label", "grams").mapInArrow(count, "bucket long, bad long, good long").groupBy("bucket")
-    counted = totals.agg(F.sum("bad"), F.sum("good")).collect()
-    counts = np.zeros((2, BUCKETS + 1))
-    for bucket, bad, good in counted:
-        counts[:, bucket] = bad, good
-    n_bad, n_good = counts[:, BUCKETS]
+    texts = {r.label: r.texts for r in read.groupBy("label").agg(F.count("*").alias("texts")).collect()}
+    n_bad, n_good = texts.get(0, 0), texts.get(1, 0)
     if not (n_bad and n_good):
         share = 0.5 if n_bad == n_good else float(n_good > 0)
-        return QualityModel(np.zeros(BUCKETS), 0.0, 0.0, math.log((share + 0.01) / (1.01 - share)))
-    rates = (counts[:, :BUCKETS] + 1) / (np.array([[n_bad], [n_good]]) + 2)
-    ratio = np.log(rates[1] / rates[0])
+        return QualityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0, 0.0, math.log((share + 0.01) / (1.01 - share)))
 
     # Content hashes are uniform, so those below this bound are about nine tenths of the
     # sample; equal texts count once there, however many copies there are.
@@ -147,15 +159,20 @@ def train_quality_model(labelled: DataFrame, text_col: str = "text", label_col:
     drawn = read.where(F.col("place") <= bound).dropDuplicates(["place", "label"]).collect()
     drawn = sorted(drawn, key=lambda r: (r.place, r.label))[:sample]
     labels = np.array([r.label for r in drawn])
-    grams = [np.frombuffer(r.grams, np.int32) for r in drawn]
+    grams = [np.frombuffer(r.grams, np.uint64) for r in drawn]
     held = np.arange(len(drawn)) % 5 == 0
-    weights, bias = fit_hinge([g for g, h in zip(grams, held) if not h], 2.0 * labels[~held] - 1, ratio)
+    fitted = [g for g, h in zip(grams, held) if not h]
+    known = np.unique(np.concatenate([np.zeros(0, np.uint64), *fitted]))
+    counts = count_texts(read, known)
+    rates = (counts + 1) / (np.array([[n_bad], [n_good]]) + 2)
+    ratio = np.log(rates[1] / rates[0])
+    weights, bias = fit_hinge([places(known, g) for g in fitted], 2.0 * labels[~held] - 1, ratio)
     weights *= ratio
-    margins = np.array([weights[g].sum() + bias for g, h in zip(grams, held) if h])
-    return QualityModel(weights, bias, *fit_probability(margins, labels[held]))
+    margins = np.array([weights[places(known, g)].sum() + bias for g, h in zip(grams, held) if h])
+    return QualityModel(known, weights, bias, *fit_probability(margins, labels[held]))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``score`` of every document, from 0 to 1; null texts score as empty ones. Row-wise."""
-    known = docs.sparkSession.sparkContext.broadcast(model)  # as large as the number of buckets
+    known = docs.sparkSession.sparkContext.broadcast(model)  # as large as the n-grams of the sample
     return map_texts(docs, "score double", lambda: lambda texts: {"score": known.value.scores(texts)}, id_col, text_col)
