@@ -26,8 +26,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
-# Pieces whose ids a task remembers; the memory is emptied when it is full.
+# Pieces whose ids a task remembers, and their greatest length; the memory is emptied when it is full.
 REMEMBERED_PIECES = 250_000
+REMEMBERED_LENGTH = 64
 
 
 def read_ranks(path: str | None = None) -> list[bytes]:
@@ -48,36 +49,40 @@ class TokenTable:
 
     Tokens fall into small buckets. Each bucket stores the displacement under which
     its tokens take slots that no other bucket uses, found for full buckets first.
+    ``places`` are the displacements and the rank in each slot, if they are known already.
     """
 
-    def __init__(self, tokens: list[bytes]):
-        self.size = size = len(tokens)
+    def __init__(self, tokens: list[bytes], places: tuple[list[int], list[int]] | None = None):
+        self.size = len(tokens)
         self.tokens = tokens
         self.ranks = {token: rank for rank, token in enumerate(tokens)}  # for merges
-        self.buckets = size // 3 + 1
-        self.shift = [0] * self.buckets
-        self.rank_at = [-1] * size
-        self.token_at: list[bytes | None] = [None] * size
+        self.buckets = self.size // 3 + 1
+        self.shift, self.rank_at = places or self._placed()
+        self.token_at = [tokens[rank] for rank in self.rank_at]
+
+    def _placed(self) -> tuple[list[int], list[int]]:
+        size, all_shifts, rank_at = self.size, [0] * self.buckets, [-1] * self.size
         members = defaultdict(list)
-        for rank, token in enumerate(tokens):
+        for token, rank in self.ranks.items():
             h = xxhash.xxh3_64_intdigest(token)
             members[h % self.buckets].append((h, rank))
         free = size - 1
         for bucket, entries in sorted(members.items(), key=lambda b: -len(b[1])):
             if len(entries) == 1:  # takes any free slot, named by a negative displacement
-                while self.rank_at[free] >= 0:
+                while rank_at[free] >= 0:
                     free -= 1
                 shift, slots = -free - 1, [free]
             else:
                 shift = 0
                 while True:
                     slots = [self._slot(h, shift) for h, _ in entries]
-                    if len({*slots}) == len(slots) and all(self.rank_at[s] < 0 for s in slots):
+                    if len({*slots}) == len(slots) and all(rank_at[s] < 0 for s in slots):
                         break
                     shift += 1
-            self.shift[bucket] = shift
+            all_shifts[bucket] = shift
             for slot, (_, rank) in zip(slots, entries):
-                self.rank_at[slot], self.token_at[slot] = rank, tokens[rank]
+                rank_at[slot] = rank
+        return all_shifts, rank_at
 
     def _slot(self, h: int, shift: int) -> int:
         return ((h >> 16) + shift * ((h >> 40) | 1)) % self.size
@@ -129,7 +134,9 @@ class PieceIds(dict):
         token = piece.encode()
         rank = self.table.rank(token)
         ranks = (rank,) if rank >= 0 else self.table.merged(token)
-        self[piece] = ids = struct.pack(f"<{len(ranks)}I", *ranks)
+        ids = struct.pack(f"<{len(ranks)}I", *ranks)
+        if len(piece) <= REMEMBERED_LENGTH:
+            self[piece] = ids
         return ids
 
 
@@ -149,14 +156,17 @@ def encode_texts(
     Repeated rows each get their row; other columns are ignored. Row-wise; the broadcast
     is the vocabulary.
     """
-    table = docs.sparkSession.sparkContext.broadcast(TokenTable(read_ranks(ranks_path)))
+    built = TokenTable(read_ranks(ranks_path))
+    # Lists travel to workers that lack this package; objects of its classes do not.
+    shared = docs.sparkSession.sparkContext.broadcast((built.tokens, (built.shift, built.rank_at)))
 
     def start():
-        pieces, split = PieceIds(table.value), regex.compile(SPLIT_PATTERN)
+        table = TokenTable(*shared.value)
+        pieces, split = PieceIds(table), regex.compile(SPLIT_PATTERN)
 
         def encode(texts: list[bytes]) -> dict[str, list[bytes]]:
             ids = [b"".join(map(pieces.__getitem__, split.findall(text.decode()))) for text in texts]
-            return {"ids": ids, "decoded": [spelled(row, table.value.tokens) for row in ids] if decode else []}
+            return {"ids": ids, "decoded": [spelled(row, table.tokens) for row in ids] if decode else []}
 
         return encode
 

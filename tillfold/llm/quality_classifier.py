@@ -174,5 +174,11 @@ def train_quality_model(labelled: DataFrame, text_col: str = "text", label_col:
 
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``score`` of every document, from 0 to 1; null texts score as empty ones. Row-wise."""
-    known = docs.sparkSession.sparkContext.broadcast(model)  # as large as the n-grams of the sample
-    return map_texts(docs, "score double", lambda: lambda texts: {"score": known.value.scores(texts)}, id_col, text_col)
+    # As large as the n-grams of the sample; plain arrays travel to workers that lack this package.
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(vars(model).values()))
+
+    def start():
+        fitted = QualityModel(*shared.value)
+        return lambda texts: {"score": fitted.scores(texts)}
+
+    return map_texts(docs, "score double", start, id_col, text_col)
