@@ -198,4 +198,6 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
     splits = archives.where("size > 0").select(
         "archive", "size", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(split_bytes).cast("long"))).alias("start")
     )
-    return splits.repartition("archive", "start").mapInArrow(read, RECORDS)
+    count = archives.agg(F.sum(F.ceil(F.col("size") / split_bytes))).first()[0] or 1
+    # With their number given, tasks stay apart however few bytes the rows that name the splits take.
+    return splits.repartitionByRange(int(count), "archive", "start").mapInArrow(read, RECORDS)
