@@ -15,6 +15,7 @@ from tillfold.llm import (
     passages,
     quality_classifier,
     quality_rules,
+    token_counts,
     warc,
 )
 from tillfold.session import new_work_path, write_and_reload
@@ -119,3 +120,12 @@ def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_classifier.score_quality(docs, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= LIKELY_GOOD).cast("int").alias("predicted")
     )
+
+
+CONTEXT_TOKENS = 4096
+
+
+def sized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it outgrows a context window."""
+    counted = token_counts.count_tokens(table(spark, tables_dir, "documents"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
