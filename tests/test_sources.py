@@ -119,3 +119,43 @@ def test_csv_export_keeps_spaces_and_writes_plain_decimals(spark, scratch):
     got = sorted(tuple(r) for r in read_csv_text(spark, os.path.join(scratch, "export")).collect())
     texts = ["1.5", "12345678.5", "-10000000.0", "0.0000125", "300000000000000000000.0", "0.0", None, "123456789012345.67"]
     assert got == [(f" {i} \t", t) for i, t in enumerate(texts)]
+
+
+def test_large_files_are_read_by_many_tasks_with_the_same_lines(spark, scratch):
+    folder = os.path.join(scratch, "feed")
+    # Made-up shop drops for the test: line ends of both kinds, blank lines, a very long field, no last line end.
+    rows = [f"{i};Jam é{i % 7};{i % 5}" + ";extra" * (i % 97 == 0) + "\r" * (i % 3 == 0) for i in range(4000)]
+    rows[1234] = "1234;" + "x" * 20_000 + ";2"
+    rows[77] = rows[2000] = ""
+    _write(folder, "large.csv", "﻿InvoiceNo;ProductName;Quantity\r\n" + "\n".join(rows))
+    _write(os.path.join(folder, "shop"), "small.csv", "Quantity\tquantity\n1\t2\n")
+    _write(folder, "header.csv", "InvoiceNo|Quantity")
+    _write(folder, "empty.csv", "")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        assert spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).rdd.getNumPartitions() > 10
+        files = D.read_text_files(spark, folder)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = [(r.line_no, r.line) for r in files.lines.where("file_name = 'large.csv'").orderBy("line_no").collect()]
+    assert got == list(enumerate(["InvoiceNo;ProductName;Quantity", *(row.rstrip("\r") for row in rows)], start=1))
+    assert {(r.file_name, r.delim, tuple(r.names)) for r in files.headers.collect()} == {
+        ("large.csv", ";", ("InvoiceNo", "ProductName", "Quantity")),
+        ("small.csv", "\t", ("Quantity", "quantity")),
+        ("header.csv", "|", ("InvoiceNo", "Quantity")),
+    }
+    assert D.overlong_lines(files).where("file_name = 'large.csv'").first().dropped_lines == len(range(0, 4000, 97))
+    assert D.feed_rows(files).where("ProductName IS NOT NULL").count() == 4000 - 2 - len(range(0, 4000, 97))
+    assert {r.file_name for r in D.header_names(files).where("clash").collect()} == {"small.csv"}
+
+
+def test_header_mapping_lists_names_and_reports_clashes(spark, scratch):
+    folder = os.path.join(scratch, "feed")
+    # Made-up shop drops for the test: aliases, padding and case, and one file whose names meet.
+    _write(folder, "a.csv", " invoiceno ,DATE,itemDescription,colour\n")
+    _write(folder, "b.csv", "Quantity;QUANTITY \n")
+    got = sorted(tuple(r) for r in IJ.header_mapping(spark, folder).collect())
+    assert [(f, p, raw) for f, p, raw, _ in got] == [("a.csv", 1, " invoiceno "), ("a.csv", 2, "DATE"), ("a.csv", 3, "itemDescription"), ("a.csv", 4, "colour")]
+    assert [name for *_, name in got] == ["InvoiceNo", "InvoiceDate", "ProductName", "colour"]
+    report = read_report(spark, "normalize_columns", "conflicts").collect()
+    assert sorted(map(tuple, report)) == [("b.csv", 1, "Quantity", "Quantity"), ("b.csv", 2, "QUANTITY ", "Quantity")]

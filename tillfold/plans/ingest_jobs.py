@@ -1,8 +1,8 @@
 """Ingestion jobs over folders of shop-dropped files.
 
-These take the folder the files landed in. Feed files are read whole, one
-task per file; workbooks are decoded where the files are, one task per
-workbook. Typed results are appended to a Parquet table when a target is
+These take the folder the files landed in. Feed files are read in splits,
+many tasks per large file; workbooks are decoded where the files are, one
+task per workbook. Typed results are appended to a Parquet table when a target is
 given.
 """
 
@@ -27,21 +27,18 @@ SIGNED_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 def delimited_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Long form of every kept data line of every delimited file in ``folder``;
     reports the lines dropped per file."""
-    write_report(dropped_line_counts(spark, folder), "read_delimited", "dropped_lines")
-    return D.delimited_cells(D.read_text_files(spark, folder))
-
-
-def dropped_line_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per file: lines dropped for having more fields than the header."""
-    return D.overlong_lines(D.read_text_files(spark, folder))
+    files = D.read_text_files(spark, folder)
+    write_report(D.overlong_lines(files), "read_delimited", "dropped_lines")
+    return D.delimited_cells(files)
 
 
 def header_mapping(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical names of each file's headers; files where two headers land
     on one name are left out here and reported with their headers."""
-    write_report(header_conflicts(spark, folder), "normalize_columns", "conflicts")
     names = D.header_names(D.read_text_files(spark, folder))
-    return names.where(~F.col("clash")).select("file_name", "position", "raw_name", "canonical_name")
+    columns = ("file_name", "position", "raw_name", "canonical_name")
+    write_report(names.where("clash").select(*columns), "normalize_columns", "conflicts")
+    return names.where(~F.col("clash")).select(*columns)
 
 
 def header_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,7 +160,7 @@ def files_left_out(spark: SparkSession, folder: str) -> DataFrame:
     """Lines and files of ``folder`` that :func:`shop_transactions` leaves out, with the reason."""
     files = D.read_text_files(spark, folder)
     names = F.transform("names", lambda h: canonical_name_col(h))
-    others = D.file_headers(files).where(~is_sales_header(names)).select(
+    others = files.headers.where(~is_sales_header(names)).select(
         "file_name",
         F.lit(1).cast("long").alias("line_no"),
         F.lit("no sales columns").alias("reason"),

@@ -1,21 +1,23 @@
 """Delimited text files dropped by shops.
 
-Each file is read whole (``wholetext``), so sniffing its delimiter from the
-header and parsing its lines are expressions over one row: no join or
-shuffle is needed, one task handles one file, and the same code serves the
-batch and the streaming reader. Fields are split by a quote-aware regular
+Files of any size are read by many tasks: a task gets the lines that start in its byte
+range, and a small table tells it the header, the delimiter and how many lines come before.
+New files of a stream are read whole, one row each. Both give the same lines, and all
+parsing after that is expressions over one line: fields are split by a quote-aware regular
 expression per delimiter.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillfold.functions.numbers import read_decimal
 from tillfold.functions.text import canonical_name_col
+from tillfold.session import new_work_path, write_and_reload
 
 DELIMITERS = (",", ";", "\t", "|")
 # Missing-value tokens of common CSV readers.
@@ -59,46 +61,58 @@ def sniff_delimiter(header: Column) -> Column:
     return expr.otherwise(F.lit(","))
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per text file below ``path``: ``file_name`` and its whole text.
-    Workbooks in the same folder are left to their own reader."""
-    whole = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    whole = whole.where(~F.col("_metadata.file_name").endswith(".xlsx"))
-    return whole.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text"))
+@dataclass
+class TextFiles:
+    """Delimited files as tables. ``headers`` has one row per file: ``file_name``, the ``header``
+    line, its ``delim`` and the unquoted field ``names``. ``lines`` has one row per physical line
+    with its 1-based ``line_no``, and what ``headers`` says about its file."""
 
+    headers: DataFrame
+    lines: DataFrame
 
-def file_headers(files: DataFrame) -> DataFrame:
-    """Per file: its physical ``lines``, the ``header`` line, the sniffed
-    ``delim`` and the unquoted header field ``names``, one row per file."""
-    split_lines = files.select("file_name", F.split(F.col("text"), "\r?\n").alias("lines"))
-    headed = split_lines.select("file_name", "lines", F.element_at("lines", 1).alias("header"))
-    sniffed = headed.select("file_name", "lines", "header", sniff_delimiter(F.col("header")).alias("delim"))
-    return sniffed.select(
-        "file_name",
-        "lines",
-        "header",
-        "delim",
-        F.transform(split_fields(F.col("header"), F.col("delim")), lambda h: unquote(h)).alias("names"),
-    )
+
+def _sniffed(headers: DataFrame) -> DataFrame:
+    """``headers`` with the delimiter and the field names of the ``header`` line."""
+    named = F.transform(split_fields(F.col("header"), F.col("delim")), lambda name: unquote(name))
+    return headers.withColumn("delim", sniff_delimiter(F.col("header"))).withColumn("names", named)
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """Physical lines of each file with 1-based ``line_no``, plus the file's
-    header line, delimiter and header fields.
+def read_text_files(spark: SparkSession, path: str) -> TextFiles:
+    """Every text file below ``path``, read in splits; workbooks there are left to their own reader.
 
-    The header, delimiter and header fields are computed once per file,
-    before the lines are exploded, so they are copied to each line rather
-    than re-derived from the whole file text per line.
+    Lines are numbered by their place in the split that a task read, so they are written to the
+    shared folder once: another scan may cut the files elsewhere. Empty files have no rows.
     """
-    named = file_headers(files)
-    exploded = named.select("file_name", "header", "delim", "names", F.posexplode("lines").alias("pos", "line"))
-    return exploded.select(
-        "file_name",
-        (F.col("pos") + 1).cast("long").alias("line_no"),
-        "line",
-        "header",
-        "delim",
-        "names",
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    text = text.where(~F.col("_metadata.file_name").endswith(".xlsx")).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.regexp_replace("value", "\r$", "").alias("line"),
+    )
+    lines = write_and_reload(text.withColumn("place", F.monotonically_increasing_id()), new_work_path(spark, "lines"))
+
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("file", "split").agg(F.min("place").alias("first"), F.count("*").alias("size"))
+    splits = splits.select("file", "split", (F.coalesce(F.sum("size").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    headers = lines.where("split = 0").groupBy("file", "file_name").agg(F.min_by("line", "place").alias("header"))
+    # Written, so that its true size decides whether every task gets it or lines are joined by split.
+    known = write_and_reload(_sniffed(headers).join(splits, "file"), new_work_path(spark, "splits"))
+    numbered = lines.drop("file_name").join(known, ["file", "split"])
+    return TextFiles(
+        headers=known.where("split = 0").select("file_name", "header", "delim", "names"),
+        lines=numbered.select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line", "header", "delim", "names"),
+    )
+
+
+def whole_files(files: DataFrame) -> TextFiles:
+    """Files given as one row each, ``file_name`` and whole ``text``; all steps are row-wise, as a stream needs."""
+    split = files.select("file_name", F.split("text", "\r?\n").alias("lines"))
+    headers = _sniffed(split.withColumn("header", F.element_at("lines", 1)))
+    exploded = headers.select("file_name", "header", "delim", "names", F.posexplode("lines").alias("pos", "line"))
+    return TextFiles(
+        headers=headers.drop("lines"),
+        lines=exploded.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line", "header", "delim", "names"),
     )
 
 
@@ -123,13 +137,13 @@ def _parsed(lines: DataFrame, missing: Sequence[str]) -> DataFrame:
     )
 
 
-def delimited_cells(files: DataFrame, missing: Sequence[str] = READER_MISSING_TOKENS) -> DataFrame:
+def delimited_cells(files: TextFiles, missing: Sequence[str] = READER_MISSING_TOKENS) -> DataFrame:
     """Long form of the kept data lines: one row per line and header position.
 
     Short lines are padded with nulls; empty lines are skipped; lines with
     more fields than the header are dropped (see :func:`overlong_lines`).
     """
-    parsed = _parsed(file_lines(files), missing).where("kept")
+    parsed = _parsed(files.lines, missing).where("kept")
     return parsed.select(
         "file_name",
         "line_no",
@@ -144,28 +158,32 @@ def delimited_cells(files: DataFrame, missing: Sequence[str] = READER_MISSING_TO
     )
 
 
-def overlong_lines(files: DataFrame) -> DataFrame:
+def overlong_lines(files: TextFiles) -> DataFrame:
     """Dropped lines per file: those with more fields than the header."""
-    parsed = _parsed(file_lines(files), READER_MISSING_TOKENS)
+    parsed = _parsed(files.lines, READER_MISSING_TOKENS)
     return parsed.groupBy("file_name").agg(F.count_if(~F.col("kept")).cast("long").alias("dropped_lines"))
 
 
-def header_names(files: DataFrame) -> DataFrame:
-    """Raw and canonical header names per file and position, with a flag
-    for names that collide with another position of the same file."""
-    names = file_headers(files).select("file_name", F.posexplode("names").alias("pos", "raw_name")).select(
+def names_clash(names: Column) -> Column:
+    """Whether two header fields get the same canonical name, in any case."""
+    canonical = F.transform(names, lambda name: F.lower(canonical_name_col(name)))
+    return F.size(F.array_distinct(canonical)) < F.size(names)
+
+
+def header_names(files: TextFiles) -> DataFrame:
+    """Raw and canonical header names per file and position, and whether any two of the file ``clash``."""
+    clash = names_clash(F.col("names")).alias("clash")
+    return files.headers.select("file_name", clash, F.posexplode("names").alias("pos", "raw_name")).select(
         "file_name",
         (F.col("pos") + 1).cast("int").alias("position"),
         "raw_name",
         canonical_name_col(F.col("raw_name")).alias("canonical_name"),
+        "clash",
     )
-    dup = names.groupBy("file_name", F.lower("canonical_name").alias("k")).agg(F.count(F.lit(1)).alias("n"))
-    clashing = dup.where(F.col("n") > 1).select("file_name").distinct().withColumn("clash", F.lit(True))
-    return names.join(clashing, "file_name", "left").withColumn("clash", F.coalesce("clash", F.lit(False)))
 
 
 def feed_rows(
-    files: DataFrame, missing: Sequence[str] = FEED_MISSING_TOKENS, require: Sequence[str] = ()
+    files: TextFiles, missing: Sequence[str] = FEED_MISSING_TOKENS, require: Sequence[str] = ()
 ) -> DataFrame:
     """The canonical columns of every kept data line as text, and
     ``TotalAmount`` from Quantity and UnitPrice."""
@@ -174,7 +192,7 @@ def feed_rows(
 
 
 def line_columns(
-    files: DataFrame, columns: Sequence[str], missing: Sequence[str] = FEED_MISSING_TOKENS, require: Sequence[str] = ()
+    files: TextFiles, columns: Sequence[str], missing: Sequence[str] = FEED_MISSING_TOKENS, require: Sequence[str] = ()
 ) -> DataFrame:
     """One row per kept data line with the named canonical columns as text,
     null where the file lacks them, and the file's canonical ``header_names``.
@@ -182,11 +200,9 @@ def line_columns(
     Files whose header puts two positions on one canonical name are left
     out; :func:`header_names` reports them.
     """
-    parsed = _parsed(file_lines(files), missing).where("kept")
+    parsed = _parsed(files.lines, missing).where("kept")
     canon = F.transform("names", lambda h: canonical_name_col(h))
-    keyed = parsed.select("file_name", "line_no", canon.alias("canon"), "values")
-    clash = F.size(F.array_distinct(F.transform("canon", lambda c: F.lower(c)))) < F.size("canon")
-    keyed = keyed.where(~clash)
+    keyed = parsed.where(~names_clash(F.col("names"))).select("file_name", "line_no", canon.alias("canon"), "values")
     for name in require:
         keyed = keyed.where(F.array_contains("canon", name))
     cols = {}
@@ -202,16 +218,16 @@ OVERLONG_LINE = "more fields than header"
 CLASHING_HEADER = "header names collide"
 
 
-def feed_rejections(files: DataFrame) -> DataFrame:
+def feed_rejections(files: TextFiles) -> DataFrame:
     """Everything the feed reader leaves out, one row per rejection, with
     the reason: each line with more fields than its file's header, and each
     file whose header puts two positions on one canonical name (reported on
     its header line; the whole file is left out of the feed rows).
 
-    Both parts are per-file expressions over the lines already split for
-    reading, so the report costs no join or shuffle.
+    Both parts are expressions over lines and headers already read, so the
+    report costs no shuffle.
     """
-    parsed = _parsed(file_lines(files), FEED_MISSING_TOKENS)
+    parsed = _parsed(files.lines, FEED_MISSING_TOKENS)
     overlong = parsed.where(~F.col("kept")).select(
         "file_name",
         "line_no",
@@ -220,8 +236,7 @@ def feed_rejections(files: DataFrame) -> DataFrame:
         F.size("names").alias("header_count"),
         "line",
     )
-    canon = F.transform("names", lambda h: F.lower(canonical_name_col(h)))
-    clashing = file_headers(files).where(F.size(F.array_distinct(canon)) < F.size("names")).select(
+    clashing = files.headers.where(names_clash(F.col("names"))).select(
         "file_name",
         F.lit(1).cast("long").alias("line_no"),
         F.lit(CLASHING_HEADER).alias("reason"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillfold.sources.delimited import feed_rows
+from tillfold.sources.delimited import feed_rows, whole_files
 
 
 def feed_file_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -30,7 +30,7 @@ def start_feed_ingest(files: DataFrame, target: str, checkpoint: str) -> Streami
     """Append the canonical rows of every new file to the Parquet table
     ``target``; runs until the files present now are processed."""
     return (
-        feed_rows(files)
+        feed_rows(whole_files(files))
         .writeStream.format("parquet")
         .outputMode("append")
         .option("path", target)
