@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillfold.functions.dates import as_invoice_time
 from tillfold.functions.numbers import round_half_even
-from tillfold.operators.kmeans import assign, best_start, fit_kmeans_starts
+from tillfold.operators.kmeans import Start, assign, best_start, fit_kmeans_starts, fit_kmeans_sweep
 from tillfold.session import new_work_path
 
 FEATURES = ("Recency", "Frequency", "Monetary")
@@ -170,6 +170,14 @@ def kmeans(
     """
     data = cached_for_fitting(features)
     starts = fit_kmeans_starts(data, columns, k=k, n_init=n_init, seed=seed)
+    return labelled_by_best(data, starts, columns, seed, order_by)
+
+
+def labelled_by_best(
+    data: DataFrame, starts: Sequence[Start], columns: Sequence[str], seed: int = SEED, order_by: str | None = None
+) -> KMeansFit:
+    """The best of the fitted ``starts`` with every row of ``data`` labelled by
+    it, clusters numbered by ascending centroid ``order_by``."""
     if not starts:
         return KMeansFit(labels=data.withColumn("Cluster", F.lit(None).cast("int")), wcss=0.0, centers=[], seed=seed)
     best = best_start(starts)
@@ -478,16 +486,17 @@ def tree_holdout(split: DataFrame, label: str = "Cluster") -> DataFrame:
 
 def k_sweep(features: DataFrame, ks: Sequence[int] = (2, 3, 4, 5), columns: Sequence[str] = FEATURES) -> DataFrame:
     """Within-cluster sum of squares and silhouette of k-means on the given
-    (unscaled) features for each k; one small row per k."""
+    (unscaled) features for each k; one small row per k. All fits share their
+    passes over the data."""
     spark = features.sparkSession
-    features = cached_for_fitting(features)  # once, for all fits
+    features = cached_for_fitting(features)
+    starts = fit_kmeans_sweep(features, columns, ks, seed=SEED)
 
-    def one(k: int) -> tuple:
-        fit = kmeans(features, k=k, columns=columns, order_by=None)
+    def graded(k: int) -> tuple:
+        fit = labelled_by_best(features, starts[k], columns)
         sil = silhouette(fit.labels, columns=columns).first()["silhouette"]
         return (int(k), float(fit.wcss), None if sil is None else float(sil))
 
-    # Each fit is a chain of small jobs; the fits run side by side.
     with ThreadPoolExecutor(max_workers=max(1, len(ks))) as pool:
-        rows = list(pool.map(one, ks))
+        rows = list(pool.map(graded, ks))
     return spark.createDataFrame(rows, "k int, wcss double, silhouette double")
