@@ -46,6 +46,13 @@ def title_case(c: Column) -> Column:
     )
 
 
+def tidy_label(c: Column) -> Column:
+    """A label in title case, without surrounding whitespace and with single
+    spaces inside, so that ways of typing it agree; null if blank."""
+    spaced = F.regexp_replace(strip_ws(c), f"[{WHITESPACE}]+", " ")
+    return F.nullif(title_case(spaced), F.lit(""))
+
+
 def canonical_name(raw: str) -> str:
     """Canonical column name of a raw header: trimmed, lower-cased, aliased."""
     key = raw.strip().lower()
