@@ -455,13 +455,13 @@ def stratified_split(
             Window.partitionBy("__y").orderBy("__prefix").rowsBetween(Window.unboundedPreceding, -1)
         ),
     ).select("__y", "__prefix", F.coalesce("__offset", F.lit(0)).alias("__offset"))
-    qmap = F.create_map(*[F.lit(x) for kv in quota.items() for x in kv])
+    places = F.create_map(*[F.lit(x) for kv in quota.items() for x in kv])[F.col("__y")] if quota else F.lit(0)
     ranked = keyed.join(offsets, ["__y", "__prefix"]).withColumn(
         "__rank",
         F.col("__offset") + F.row_number().over(Window.partitionBy("__y", "__prefix").orderBy("__key")),
     )
     return ranked.withColumn(
-        "part", F.when(F.col("__rank") <= F.coalesce(qmap[F.col("__y")], F.lit(0)), "test").otherwise("train")
+        "part", F.when(F.col("__rank") <= F.coalesce(places, F.lit(0)), "test").otherwise("train")
     ).drop("__key", "__y", "__prefix", "__offset", "__rank")
 
 
