@@ -50,7 +50,7 @@ def tidy_label(c: Column) -> Column:
     """A label in title case, without surrounding whitespace and with single
     spaces inside, so that ways of typing it agree; null if blank."""
     spaced = F.regexp_replace(strip_ws(c), f"[{WHITESPACE}]+", " ")
-    return F.nullif(title_case(spaced), F.lit(""))
+    return F.when(~is_blank(c), title_case(spaced))
 
 
 def canonical_name(raw: str) -> str:

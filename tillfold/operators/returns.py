@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillfold.functions.text import tidy_label
+from tillfold.functions.text import is_blank, tidy_label
+from tillfold.session import new_work_path, write_and_reload
 
 
 def priced_lines(lines: DataFrame) -> DataFrame:
@@ -23,14 +24,15 @@ def match_returns(lines: DataFrame) -> DataFrame:
     arrival. So both kinds of lines are laid end to end, as stretches of numbered units. The ends of
     all stretches cut the numbers into pieces that belong to one return and one sale each. Two
     running totals find them, so no pairs of lines are formed and then thrown away. Returns without
-    a product stay unmatched.
+    a product stay unmatched. Only invoices with a return are read closely.
     """
-    moved = priced_lines(lines).where("Quantity != 0")
-    named = moved.where("ProductName IS NOT NULL")
+    returned = lines.where("Quantity < 0").select("InvoiceNo").distinct()
+    moving = (F.col("Quantity") < 0) | ((F.col("Quantity") > 0) & ~is_blank(F.col("ProductName")))
+    moved = priced_lines(lines.where(moving).join(returned, "InvoiceNo", "left_semi"))
     group = Window.partitionBy("InvoiceNo", "ProductName")
     so_far = group.orderBy("received_at", "UnitPrice", "Quantity").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_return, line = F.col("Quantity") < 0, F.struct("received_at", "UnitPrice")
-    ends = named.select(
+    ends = moved.select(
         "InvoiceNo", "ProductName",
         F.when(is_return, F.sum(F.when(is_return, -F.col("Quantity"))).over(so_far))
         .otherwise(F.sum(F.when(~is_return, F.col("Quantity"))).over(so_far)).alias("end"),
@@ -46,11 +48,7 @@ def match_returns(lines: DataFrame) -> DataFrame:
         F.last("sold", ignorenulls=True).over(seen).alias("sold"),
         (F.col("end") - F.lead("end", 1, 0).over(backwards)).alias("units"),
     ).where("units > 0 AND returned IS NOT NULL")
-    unnamed = moved.where("ProductName IS NULL AND Quantity < 0").select(
-        "InvoiceNo", "ProductName", line.alias("returned"), F.lit(None).cast(pieces.schema["sold"].dataType).alias("sold"),
-        (-F.col("Quantity")).alias("units"),
-    )
-    return pieces.unionByName(unnamed).select(
+    return pieces.select(
         "InvoiceNo", "ProductName",
         F.col("returned.received_at").alias("returned_at"), F.col("returned.UnitPrice").alias("return_price"),
         F.col("sold.received_at").alias("sold_at"), F.col("sold.UnitPrice").alias("sale_price"),
@@ -65,8 +63,8 @@ def price_changes(lines: DataFrame) -> DataFrame:
     invoice. A product may have any number of lines: they are ordered within each day, and only the
     last price of each day is carried to the next day that has one.
     """
-    priced = priced_lines(lines).where("ProductName IS NOT NULL AND UnitPrice IS NOT NULL")
-    priced = priced.withColumn("day", F.to_date("received_at"))
+    priced = write_and_reload(priced_lines(lines), new_work_path(lines.sparkSession, "prices"))
+    priced = priced.where("ProductName IS NOT NULL AND UnitPrice IS NOT NULL").withColumn("day", F.to_date("received_at"))
     order = ("received_at", "UnitPrice", "InvoiceNo")
     own_day = Window.partitionBy("ProductName", "day").orderBy(*order)
     line = F.struct("received_at", "UnitPrice")
