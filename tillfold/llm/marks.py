@@ -49,12 +49,15 @@ def rolling_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
         size *= 2
 
 
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    """The hashes with every bit depending on all others."""
+    hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return hashes ^ (hashes >> np.uint64(32))
+
+
 def window_marks(symbols: np.ndarray, window: int, gram: int) -> np.ndarray:
     """The mark of the window that starts at each symbol: its smallest gram hash."""
-    low = rolling_hashes(symbols, gram)
-    low ^= low >> np.uint64(29)
-    low *= np.uint64(0xBF58476D1CE4E5B9)
-    low ^= low >> np.uint64(32)
+    low = mixed(rolling_hashes(symbols, gram))
     width, reach = 1, window - gram + 1
     if len(low) < reach:
         return np.empty(0, np.uint64)

@@ -72,19 +72,20 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "doc
     shared = marks.shared_marks(docs.select(marks.doc_key(id_col).alias("doc"), F.col(text_col).alias("text")), parts, marks_of)
 
     def ask(left: pa.Table, right: pa.Table) -> pa.Table:
-        """Hashes of the windows whose mark is shared; a window meets its equals where its mark leads."""
+        """Hashes of the windows whose mark is shared. Only equal windows meet, so a phrase that very
+        many different windows hold gathers nothing in one task."""
         marks_in = marks.by_document(right, np.uint32)
-        docs, hashes, routes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
+        docs, hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
         for doc, text in marks.placed_texts(left, text_col):
             common = marks_in(doc)
             if len(common):
                 symbols = word_hashes(text)
-                low = marks.window_marks(symbols, window, GRAM)
-                may = marks.held_marks(low, common)
+                may = marks.held_marks(marks.window_marks(symbols, window, GRAM), common)
                 hashes.append(marks.rolling_hashes(symbols, window)[may])
-                routes.append(low[may])
-                docs.append(np.full(len(routes[-1]), doc))
-        return pa.Table.from_batches(marks.asked(*map(np.concatenate, (docs, hashes, routes)), parts))
+                docs.append(np.full(len(hashes[-1]), doc))
+        values = np.concatenate(hashes)
+        # The hash's low bits depend on few words of the window, its mixed upper bits on all.
+        return pa.Table.from_batches(marks.asked(np.concatenate(docs), values, marks.mixed(values), parts))
 
     repeats = marks.answers(
         placed.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(ask, marks.ENTRIES), parts, False
