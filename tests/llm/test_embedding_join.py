@@ -47,3 +47,21 @@ def test_repeated_rows_and_empty_table(spark):
     frame = spark.createDataFrame([(7, [1.0, 0.0], 1, ""), (7, [1.0, 0.0], 1, ""), (3, [2.0, 0.0], 1, "")], SCHEMA)
     assert sorted(map(tuple, similar_vectors(frame).collect())) == [(3, 2, 3, True), (7, 2, 3, False), (7, 2, 3, False)]
     assert similar_vectors(frame.limit(0)).collect() == []
+
+
+def test_few_vectors_are_copied_to_other_cells(spark, monkeypatch):
+    """Vectors of separate clusters stay in their own cells, and links still equal all pairs."""
+    from tillfold.llm import embedding_join, groups
+
+    rng = np.random.default_rng(12)
+    centers = rng.normal(size=(40, 16))
+    vectors = np.repeat(centers, 30, axis=0) + rng.normal(scale=0.05, size=(1200, 16))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = [(i, v.tolist(), "a") for i, v in enumerate(vectors)]
+    dealt = []
+    monkeypatch.setattr(embedding_join, "CELL_VECTORS", 60)
+    monkeypatch.setattr(groups, "block_pairs", lambda members, *rest, pairs=groups.block_pairs: dealt.append(members.count()) or pairs(members, *rest))
+    got = embedding_join.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string"))
+    want = (units @ units.T >= 0.98).sum(axis=1) - 1
+    assert [r.n_links for r in got.orderBy("vec_id").collect()] == want.tolist()
+    assert dealt[0] < 2.5 * len(rows)

@@ -2,8 +2,9 @@
 
 A vector's home cell is that of its nearest pivot. For two vectors within the radius, the
 triangle inequality bounds how much farther than its own pivot one of them can be from the
-other's pivot, so every cell gets copies of just those outside vectors that may have a
-partner in it. Each cell then compares its vectors on its own.
+other's pivot, and how far it can lie from the plane midway between the two pivots. So every
+cell gets copies of just those outside vectors that may have a partner in it. Each cell then
+compares its vectors on its own.
 """
 
 from __future__ import annotations
@@ -83,6 +84,9 @@ def similar_vectors(
                     homes = away.argmin(axis=1)
                     reach = away <= away.min(axis=1, keepdims=True) + 2 * radius
                     reach &= np.arange(len(near)) <= homes[:, None]
+                    # A partner lies beyond the plane midway between the pivots; that is at most the radius away.
+                    between = np.sqrt(np.maximum(0, 2 - 2 * near[homes] @ near.T))
+                    reach &= away**2 - away.min(axis=1, keepdims=True) ** 2 <= 2 * radius * between + 1e-9
                     pick, cell = np.nonzero(reach)
                     row, home = at[pick], homes[pick]
                 taken = batch.take(pa.array(row))
