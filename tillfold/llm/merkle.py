@@ -137,7 +137,8 @@ def manifest(
     given = leaves.select(
         F.col(group_col).alias("group"), F.col(order_col).alias("order"), F.col(digest_col).alias("digest"), F.struct("*").alias("row")
     )
-    given = ranked(given, "group", "order", "digest")
+    # Written first, since sorting by range reads its input twice, and digests cost a pass over all content.
+    given = ranked(write_and_reload(given, new_work_path(leaves.sparkSession, "leaves")), "group", "order", "digest")
     # A group may hold most of the rows: it is counted by the parts that it was sorted in.
     spans = given.groupBy(F.col("group").alias("name"), F.col("part").alias("within")).agg(F.min("at").alias("first"), F.count("*").alias("size"))
     whole = Window.partitionBy("name")

@@ -176,9 +176,10 @@ def common_turns(a: Column, b: Column) -> Column:
 def in_shards(encoded: DataFrame, shard_turns: int) -> DataFrame:
     """Conversations sorted by their turns and cut into shards, with what the neighbouring shards share."""
     spark = encoded.sparkSession
-    total = encoded.agg(F.sum(F.size("turns") + 1)).first()[0] or 0
-    shards = max(int(total // shard_turns) + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     rows = encoded.select("conv_id", F.col("turns.code").alias("path"), F.col("turns.size").alias("sizes"))
+    rows = write_and_reload(rows, new_work_path(spark, "codes"))  # read three times below
+    total = rows.agg(F.sum(F.size("path") + 1)).first()[0] or 0
+    shards = max(int(total // shard_turns) + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     rows = rows.repartitionByRange(shards, "path", "conv_id").sortWithinPartitions("path", "conv_id")
     rows = write_and_reload(rows.withColumn("place", F.monotonically_increasing_id()), new_work_path(spark, "shards"))
     rows = rows.withColumn("shard", F.shiftright("place", 33))
