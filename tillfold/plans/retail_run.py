@@ -19,7 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillfold.functions.dates import as_invoice_time
@@ -74,7 +74,12 @@ def segment_customers(lines: DataFrame, k: int = K, ks: Sequence[int] = K_SWEEP)
     Side tables: the k sweep on unscaled features, the profile of each
     segment and the tree as if-then rules.
     """
-    features = S.rfm(lines).where(F.col("Recency").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    return segment_features(S.rfm(lines), k, ks)
+
+
+def segment_features(features: DataFrame, k: int = K, ks: Sequence[int] = K_SWEEP) -> RunResult:
+    """:func:`segment_customers` from recency, frequency and spend already known."""
+    features = features.where(F.col("Recency").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     scaled = S.standardize_features(features)
     fit = S.kmeans(scaled, k=k)
     labelled = features.join(fit.labels.select("CustomerID", "Cluster"), "CustomerID").persist(
@@ -138,8 +143,21 @@ def _graded(df: DataFrame, model: str, metric: str, value: str, verdict) -> Data
     )
 
 
-def model_scorecard(lines: DataFrame) -> DataFrame:
-    """One graded row per model that could be fitted on ``lines``.
+def segment_grade(silhouette: Column) -> Column:
+    return F.when(silhouette > 0.5, "good").when(silhouette >= 0.25, "fair").otherwise("weak")
+
+
+def tree_grade(accuracy: Column) -> Column:
+    return F.when(accuracy >= 0.90, "excellent").when(accuracy >= 0.75, "good").otherwise("review")
+
+
+def trend_grade(r2: Column) -> Column:
+    return F.when(r2 > 0.8, "good").when(r2 >= 0.5, "acceptable").otherwise("weak")
+
+
+def model_scorecard(lines: DataFrame, features: DataFrame | None = None) -> DataFrame:
+    """One graded row per model that could be fitted on ``lines``; their
+    recency, frequency and spend are computed unless given as ``features``.
 
     The segment silhouette and tree hold-out use the threshold segments, so
     their grades are reproducible; the trend grade uses the in-sample R².
@@ -148,14 +166,15 @@ def model_scorecard(lines: DataFrame) -> DataFrame:
     """
     parts = []
     if set(SEGMENT_COLUMNS) <= set(lines.columns):
-        labelled = S.standin_segments(S.rfm(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+        features = S.rfm(lines) if features is None else features
+        labelled = S.standin_segments(features).persist(StorageLevel.MEMORY_AND_DISK)
         parts.append(
             _graded(
                 S.silhouette(labelled),
                 "segments",
                 "silhouette",
                 "silhouette",
-                lambda v: F.when(v > 0.5, "good").when(v >= 0.25, "fair").otherwise("weak"),
+                segment_grade,
             )
         )
         holdout = S.tree_holdout(S.stratified_split(labelled).persist(StorageLevel.MEMORY_AND_DISK))
@@ -165,7 +184,7 @@ def model_scorecard(lines: DataFrame) -> DataFrame:
                 "segment_tree",
                 "holdout_accuracy",
                 "accuracy",
-                lambda v: F.when(v >= 0.90, "excellent").when(v >= 0.75, "good").otherwise("review"),
+                tree_grade,
             )
         )
     if set(FORECAST_COLUMNS) <= set(lines.columns):
@@ -176,7 +195,7 @@ def model_scorecard(lines: DataFrame) -> DataFrame:
                 "sales_trend",
                 "r2",
                 "r2",
-                lambda v: F.when(v > 0.8, "good").when(v >= 0.5, "acceptable").otherwise("weak"),
+                trend_grade,
             )
         )
     if not parts:
@@ -244,11 +263,14 @@ def retail_batch_run(
     result.release()
     RunResult(rows=cleaned, steps=dict(steps)).write_steps(steps_dir)
     present = set(cleaned.columns)
+    features = None
+    if set(SEGMENT_COLUMNS) <= present:  # one row per customer, for three branches
+        features = write_and_reload(S.rfm(cleaned), new_work_path(spark, "rfm"))
 
     def segmentation() -> dict[str, DataFrame]:
         """k-means segments with their tree, and the same for the threshold segments."""
-        seg = segment_customers(cleaned, k=k)
-        known = S.standin_segments(S.rfm(cleaned)).persist(StorageLevel.MEMORY_AND_DISK)
+        seg = segment_features(features, k=k)
+        known = S.standin_segments(features).persist(StorageLevel.MEMORY_AND_DISK)
         tree = S.fit_tree(known)
         return {
             "customer_segmentation_run": seg.rows,
@@ -267,7 +289,7 @@ def retail_batch_run(
         return {"sales_forecast": fc.rows, **fc.steps}
 
     def scorecard() -> dict[str, DataFrame]:
-        return {"model_scorecard": model_scorecard(cleaned)}
+        return {"model_scorecard": model_scorecard(cleaned, features)}
 
     branches = []
     for name, needed, fn in (
