@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tillfold.llm import groups, ngram_join
 from tillfold.llm.ngram_join import choose_bands, overlaps, similar_documents
@@ -40,9 +41,10 @@ def edited(rng, text, edits):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("block", [512, 7])
-def test_links_and_classes_match_all_pairs(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, share", [(512, 200), (7, 3)])
+def test_links_and_classes_match_all_pairs(spark, monkeypatch, block, share):
     monkeypatch.setattr(ngram_join, "BLOCK", block)  # small blocks cut groups across tasks
+    monkeypatch.setattr(groups, "SHARE", share)  # and small shares the rows of one key
     rng = random.Random(6)
     seeds = [" ".join(f"w{rng.randrange(500)}" for _ in range(rng.randrange(60, 300))) for _ in range(40)]
     texts = seeds + [edited(rng, rng.choice(seeds[:8]), rng.randrange(4)) for _ in range(90)] + [seeds[0]] * 9
@@ -76,6 +78,15 @@ def test_components_of_long_chains_and_loops(spark):
     assert got == {i: 0 for i in range(61)} | {100: 100, 201: 201, 203: 201, 205: 201}
 
 
+def test_totals_of_frequent_and_rare_keys(spark, monkeypatch):
+    monkeypatch.setattr(groups, "SHARE", 10)
+    rows = [(7, i) for i in range(400)] + [(7, 3)] * 5 + [(8, 1), (8, -2), (9, 4)]
+    frame = spark.createDataFrame(rows, "key long, value long")
+    got = groups.with_totals(frame, ["key"], len(rows), at_least=2, low=F.min("value")).collect()
+    low = {7: 0, 8: -2}
+    assert sorted((r.key, r.value, r.low) for r in got) == sorted((k, v, low[k]) for k, v in rows if k != 9)
+
+
 def test_empty_table_and_rows_without_ids(spark):
     frame = spark.createDataFrame([(None, "a b c d e f"), (4, "a b c d e f")], "doc_id long, text string")
     assert sorted((r.doc_id or 99, r.class_id, r.n_links) for r in similar_documents(frame).collect()) == [(4, 4, 1), (99, 4, 1)]

@@ -95,7 +95,8 @@ def similar_vectors(
     placed = keyed.select("node", "space", "copies", "vector").mapInArrow(
         place, "node long, space long, copies long, vector array<double>, cell long, home long"
     ).withColumn("group", F.struct("space", "cell"))
-    dealt = groups.block_pairs(placed, "group", "node", BLOCK)
+    cells = placed.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    dealt = groups.block_pairs(placed.join(cells, "group"), "node")
 
     def compare(table: pa.Table) -> pa.Table:
         """Links in a cell. Pairs that both live elsewhere are left to their own cells."""

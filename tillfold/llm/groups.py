@@ -3,12 +3,36 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillfold.session import new_work_path, write_and_reload
 
 LINKS = "node long, n_links long, root long"
+FREQUENT = 1000
+SHARE = 200
+
+
+def with_totals(rows: DataFrame, keys: list[str], at_most: int, at_least: int = 1, **totals: Column) -> DataFrame:
+    """``rows`` with totals over all rows of the same ``keys``, which are not null.
+
+    Rows of a key that has fewer than ``at_least`` rows are left out. Rows of a frequent key are
+    dealt over many tasks by their content, and its totals are repeated for each share. Frequent
+    is what holds over a thousandth of ``at_most``, an upper bound on the number of rows: fewer
+    than a thousand keys, so these are broadcast.
+    """
+    limit = max(at_most // FREQUENT, SHARE)
+    found = rows.groupBy(*keys).agg(
+        *(total.alias(name) for name, total in totals.items()),
+        F.ceil(F.count("*") / limit).alias("shares"),
+        F.count("*").alias("held"),
+    )
+    found = found.where(F.col("held") >= at_least).drop("held")
+    frequent = F.broadcast(found.where("shares > 1").select(*keys, "shares"))
+    share = F.pmod(F.xxhash64(*rows.columns), F.coalesce("shares", F.lit(1)))
+    dealt = rows.join(frequent, keys, "left").withColumn("share", share).drop("shares")
+    repeated = found.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1))).drop("shares")
+    return dealt.join(repeated, [*keys, "share"]).drop("share")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -17,7 +41,8 @@ def components(edges: DataFrame) -> DataFrame:
     Large and small stars alternate: each node hands its smallest neighbour first to the larger
     neighbours, then to the smaller ones. The number of rounds grows with the logarithm of the
     longest chain. Every round is written to the shared folder, so lineage stays short. Nodes
-    that link only to themselves may be given and are their own root.
+    that link only to themselves may be given and are their own root. A node with very many
+    neighbours is spread over tasks.
     """
     spark = edges.sparkSession
 
@@ -29,11 +54,11 @@ def components(edges: DataFrame) -> DataFrame:
     alone = pairs.where("a = b").select("a", "b")
     while True:
         both = pairs.where("a != b").unionByName(pairs.where("a != b").select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(lowest, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        pairs, after = saved(small.where("a != b").unionByName(lowest.withColumnRenamed("low", "b")))
+        nearest = with_totals(both, ["a"], 2 * before[0], low=F.min("b")).where("b > a")
+        large, (n_large, _) = saved(nearest.select(F.col("b").alias("a"), F.least("low", "a").alias("b")))
+        small = with_totals(large, ["a"], n_large, low=F.min("b"))
+        ends = F.when(F.col("b") != F.col("low"), F.array("a", "b")).otherwise(F.array("a"))
+        pairs, after = saved(small.select(F.explode(ends).alias("a"), F.col("low").alias("b")))
         if after == before:
             break
         before = after
@@ -41,21 +66,19 @@ def components(edges: DataFrame) -> DataFrame:
     return roots.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
 
 
-def block_pairs(members: DataFrame, group: str, item: str, size: int) -> DataFrame:
+def block_pairs(members: DataFrame, item: str) -> DataFrame:
     """``members`` dealt to tasks that together compare every pair of a group.
 
-    A group of more than ``size`` members is cut into blocks, and each pair of blocks is one
-    task, named by the columns ``block_a`` and ``block_b``; ``own_block`` is the member's own.
-    A member is repeated once for each block of its group.
+    The column ``blocks`` says into how many blocks the member's group is cut. Each pair of
+    blocks is one task, named by the columns ``block_a`` and ``block_b``; ``own_block`` is the
+    member's own. A member is repeated once for each block of its group.
     """
-    counts = members.groupBy(F.col(group).alias("counted")).agg(F.ceil(F.count("*") / size).alias("blocks"))
     own, other = F.col("own_block"), F.col("other_block")
     return (
-        members.join(counts, members[group].eqNullSafe(counts["counted"]))
-        .withColumn("own_block", F.pmod(F.xxhash64(item), F.col("blocks")))
+        members.withColumn("own_block", F.pmod(F.xxhash64(item), F.col("blocks")))
         .withColumn("other_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .withColumns({"block_a": F.least(own, other), "block_b": F.greatest(own, other)})
-        .drop("counted", "blocks", "other_block")
+        .drop("blocks", "other_block")
     )
 
 

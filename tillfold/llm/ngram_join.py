@@ -110,13 +110,13 @@ def similar_documents(
     classes = signed.where("node is not null").groupBy("node").agg(
         F.min("doc").alias("first_doc"), F.count("*").alias("copies"), F.first("bands").alias("bands")
     )
+    at_most = signed.count()
     banded = classes.select("node", F.posexplode("bands").alias("band", "hash"))
-    meeting = banded.groupBy("band", "hash").agg(F.min("node").alias("low"), F.count("*").alias("n")).where("n > 1")
-    candidates = groups.components(
-        banded.join(meeting, ["band", "hash"]).where("node != low").select(F.col("node").alias("a"), F.col("low").alias("b"))
-    )
+    meeting = groups.with_totals(banded, ["band", "hash"], at_most * bands, at_least=2, low=F.min("node"))
+    candidates = groups.components(meeting.where("node != low").select(F.col("node").alias("a"), F.col("low").alias("b")))
     members = classes.join(candidates, "node").select("node", "root", "first_doc", "copies")
-    dealt = groups.block_pairs(members, "root", "node", BLOCK).join(keyed, F.col("first_doc") == F.col("doc"))
+    members = groups.with_totals(members, ["root"], at_most, blocks=F.ceil(F.count("*") / BLOCK))
+    dealt = groups.block_pairs(members, "node").join(keyed, F.col("first_doc") == F.col("doc"))
 
     def verify(table: pa.Table) -> pa.Table:
         """Links between the members of two blocks, or within one."""
@@ -138,8 +138,7 @@ def similar_documents(
 
     links = groups.settled(dealt.groupBy("root", "block_a", "block_b").applyInArrow(verify, groups.LINKS))
     named = classes.select("node", "first_doc", "copies").join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    smallest = named.groupBy("root").agg(F.min("first_doc").alias("class_id"))
-    found = named.join(smallest, "root").select(
+    found = groups.with_totals(named, ["root"], at_most, class_id=F.min("first_doc")).select(
         "node", "class_id", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
     own = F.when(F.col("doc") != F.lit(int(marks.NO_ID)), F.col("doc"))
