@@ -18,8 +18,8 @@ def with_totals(rows: DataFrame, keys: list[str], at_most: int, at_least: int =
 
     Rows of a key that has fewer than ``at_least`` rows are left out. Rows of a frequent key are
     dealt over many tasks by their content, and its totals are repeated for each share. Frequent
-    is what holds over a thousandth of ``at_most``, an upper bound on the number of rows: fewer
-    than a thousand keys, so these are broadcast.
+    is what has over ``SHARE`` rows and over a thousandth of ``at_most``, an upper bound on the
+    number of rows: fewer than a thousand keys, so these are broadcast.
     """
     limit = max(at_most // FREQUENT, SHARE)
     found = rows.groupBy(*keys).agg(
