@@ -81,3 +81,15 @@ def test_the_verdict_equals_a_plain_recomputation(spark):
     for i, _, host in rows:
         strict = judged[i].n_symbols > 0.1 * judged[i].n_words
         assert judged[i].kept == (not failed[i] and not (host in suspect and strict))
+
+
+def test_every_document_is_told_how_its_host_does(spark):
+    clean = " ".join(f"word{i}" for i in range(100))
+    rows = [(i, clean if i % 4 else "too short", ["a", "b", None][i % 3]) for i in range(90)]
+    rows += [(100 + i, "too short", "bad") for i in range(40)] + [(200, clean, "bad")]
+    got = judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(got) == len(rows)
+    assert {r.host_suspect for r in got if r.source == "bad"} == {True}
+    assert {r.host_suspect for r in got if r.source != "bad"} == {False}
+    assert all(0 < r.host_rate < 1 for r in got)
+    assert {r.doc_id for r in got if r.kept} == {i for i, text, _ in rows if text == clean}
