@@ -116,3 +116,31 @@ def test_clean_invoice_lines_keeps_id_columns(spark, approx):
     ids = sorted(r["InvoiceNo"] for r in result.rows.collect())
     result.release()
     assert ids == [1, 1, 2, 3, 4]
+
+
+def test_amounts_and_prices_have_no_negative_zero(spark):
+    df = spark.createDataFrame([(1, -1, 0.0), (2, 2, -0.0)], "InvoiceNo long, Quantity long, UnitPrice double")
+    assert {str(r["UnitPrice"]) for r in C.drop_duplicates(df).collect()} == {"0.0"}
+    assert {str(r["TotalAmount"]) for r in clean_invoice_lines(df).rows.collect()} == {"0.0"}
+
+
+def test_only_repeated_rows_are_grouped(spark):
+    rows = [(i, None if i % 3 else "a") for i in range(50)] + [(7, None), (9, "a"), (9, "a")]
+    distinct = C.drop_duplicates(spark.createDataFrame(rows, "x long, s string"))
+    assert sorted(map(tuple, distinct.collect()), key=str) == sorted(set(rows), key=str)
+    # Rows without a copy reach the result by a join with the few repeated hashes, not by grouping.
+    assert "LeftAnti" in distinct._jdf.queryExecution().toString()
+
+
+@pytest.mark.parametrize("limit", [0, 100])
+def test_steps_by_value_equal_steps_by_row(spark, monkeypatch, limit):
+    monkeypatch.setattr(C, "SHARED_VALUES", limit)
+    df = spark.createDataFrame([(1, " a b", "x"), (2, None, "o'neil"), (3, "", None), (4, " a b", "x")], "n long, p string, q string")
+    cells = C.cell_counts(df, ["p", "q"])
+    assert {(r["cell"], r["p"], r["q"], r["rows"]) for r in cells.collect()} >= {("p", " a b", None, 2), ("q", None, "x", 2)}
+
+    def step(table, keep):
+        return C.blank_to_null(C.title_case_strings(C.trim_strings(table, keep), keep), keep)
+
+    out = C.by_value(df, {c: cells.where(f"cell = '{c}'").select(c) for c in ("p", "q")}, step)
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, step(df, []).collect()))
