@@ -103,3 +103,12 @@ def test_tree_learns_threshold_segments(spark):
     assert acc >= 0.95
     rules = S.tree_rules(fit, df).collect()
     assert sum(r["customers"] for r in rules) == 90
+
+
+def test_silhouette_sample_is_the_smallest_keys_of_many_customers(spark):
+    rows = [(i, i % 2, float(i % 2 * 50 + i % 7), 1.0, float(i % 11)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "CustomerID long, Cluster int, Recency double, Frequency double, Monetary double")
+    least = df.orderBy(S.md5_rank_key(df["CustomerID"])).limit(60)
+    got, want = S.silhouette(df, sample=60).first(), S.silhouette(least, sample=60).first()
+    assert got["customers"] == want["customers"] == 60
+    assert math.isclose(got["silhouette"], want["silhouette"], rel_tol=1e-9)
