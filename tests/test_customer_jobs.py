@@ -3,6 +3,7 @@ import itertools
 import os
 import random
 
+from tillfold.operators import sequences
 from tillfold.operators.sequences import frequent_sequences, member_visits
 from tillfold.plans.churn_risk import churn_risk
 from tillfold.session import read_report
@@ -112,3 +113,12 @@ def test_churn_risk_ranks_customers_who_stopped(spark, scratch):
     assert report.customers == len(test) and report.accuracy > 0.6
     nobody = churn_risk(lines.where("CustomerID < 0"), os.path.join(scratch, "none"))
     assert nobody.collect() == []
+
+
+def test_common_patterns_are_searched_by_all_tasks(spark, monkeypatch):
+    visits = [(m, [["Jam"], ["Jam", "Tea"], ["Rye"]][m % 2 :]) for m in range(12)]
+    visits = spark.createDataFrame(visits, "Member_number long, visits array<array<string>>")
+    alone = sorted(map(tuple, frequent_sequences(visits, 0.5).collect()))
+    monkeypatch.setattr(sequences, "SEARCHED_ALONE", 1)
+    assert sorted(map(tuple, frequent_sequences(visits, 0.5).collect())) == alone
+    assert len(alone) == 13
