@@ -2,6 +2,7 @@ import datetime as dt
 import os
 
 from tillfold.plans.customer_table import CustomerTable
+from tillfold.sources.delimited import feed_rows, whole_files
 from tillfold.streaming import feed_stream as FS
 from tillfold.streaming import invoice_streams as IS
 
@@ -155,3 +156,9 @@ def test_streamed_lines_are_cleaned_with_values_learned_once(spark, scratch):
         history = history.limit(0)  # what is learned is saved, so the history is not read again
     got = sorted((r.InvoiceNo, r.ProductName, r.Quantity, r.UnitPrice, r.shipping) for r in spark.read.parquet(target).collect())
     assert len(got) == 3 and [g[:3] for g in got[:2]] == [(50, "Bread", 2.0)] * 2 and got[2][1] == "Milk" and got[2][2] < 10
+
+
+def test_whole_files_know_their_canonical_names_before_lines_are_read(spark):
+    files = spark.createDataFrame([("a.csv", "Date;quantity\n1;2\n3;4")], "file_name string, text string")
+    assert [r.canon for r in whole_files(files).headers.collect()] == [["InvoiceDate", "Quantity"]]
+    assert [(r.InvoiceDate, r.Quantity) for r in feed_rows(whole_files(files)).collect()] == [("1", "2"), ("3", "4")]

@@ -64,7 +64,7 @@ def sniff_delimiter(header: Column) -> Column:
 @dataclass
 class TextFiles:
     """Delimited files as tables. ``headers`` has one row per file: ``file_name``, the ``header``
-    line, its ``delim`` and the unquoted field ``names``. ``lines`` has one row per physical line
+    line, its ``delim``, the unquoted field ``names`` and their canonical form ``canon``. ``lines`` has one row per physical line
     with its 1-based ``line_no``, and what ``headers`` says about its file."""
 
     headers: DataFrame
@@ -74,7 +74,8 @@ class TextFiles:
 def _sniffed(headers: DataFrame) -> DataFrame:
     """``headers`` with the delimiter and the field names of the ``header`` line."""
     named = F.transform(split_fields(F.col("header"), F.col("delim")), lambda name: unquote(name))
-    return headers.withColumn("delim", sniff_delimiter(F.col("header"))).withColumn("names", named)
+    named = headers.withColumn("delim", sniff_delimiter(F.col("header"))).withColumn("names", named)
+    return named.withColumn("canon", F.transform("names", lambda name: canonical_name_col(name)))
 
 
 def read_text_files(spark: SparkSession, path: str) -> TextFiles:
@@ -100,8 +101,8 @@ def read_text_files(spark: SparkSession, path: str) -> TextFiles:
     known = write_and_reload(_sniffed(headers).join(splits, "file"), new_work_path(spark, "splits"))
     numbered = lines.drop("file_name").join(known, ["file", "split"])
     return TextFiles(
-        headers=known.where("split = 0").select("file_name", "header", "delim", "names"),
-        lines=numbered.select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line", "header", "delim", "names"),
+        headers=known.where("split = 0").select("file_name", "header", "delim", "names", "canon"),
+        lines=numbered.select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line", "header", "delim", "names", "canon"),
     )
 
 
@@ -109,10 +110,10 @@ def whole_files(files: DataFrame) -> TextFiles:
     """Files given as one row each, ``file_name`` and whole ``text``; all steps are row-wise, as a stream needs."""
     split = files.select("file_name", F.split("text", "\r?\n").alias("lines"))
     headers = _sniffed(split.withColumn("header", F.element_at("lines", 1)))
-    exploded = headers.select("file_name", "header", "delim", "names", F.posexplode("lines").alias("pos", "line"))
+    exploded = headers.select("file_name", "header", "delim", "names", "canon", F.posexplode("lines").alias("pos", "line"))
     return TextFiles(
         headers=headers.drop("lines"),
-        lines=exploded.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line", "header", "delim", "names"),
+        lines=exploded.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line", "header", "delim", "names", "canon"),
     )
 
 
@@ -125,12 +126,13 @@ def _parsed(lines: DataFrame, missing: Sequence[str]) -> DataFrame:
     fields = split_fields(F.col("line"), F.col("delim"))
     tokens = list(missing)
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    split_data = data.select("file_name", "line_no", "line", "names", fields.alias("fields"))
+    split_data = data.select("file_name", "line_no", "line", "names", "canon", fields.alias("fields"))
     return split_data.select(
         "file_name",
         "line_no",
         "line",
         "names",
+        "canon",
         F.size("fields").alias("field_count"),
         F.transform("fields", lambda f: F.when(unquote(f).isin(tokens), None).otherwise(unquote(f))).alias("values"),
         (F.size("fields") <= F.size("names")).alias("kept"),
@@ -164,15 +166,14 @@ def overlong_lines(files: TextFiles) -> DataFrame:
     return parsed.groupBy("file_name").agg(F.count_if(~F.col("kept")).cast("long").alias("dropped_lines"))
 
 
-def names_clash(names: Column) -> Column:
-    """Whether two header fields get the same canonical name, in any case."""
-    canonical = F.transform(names, lambda name: F.lower(canonical_name_col(name)))
-    return F.size(F.array_distinct(canonical)) < F.size(names)
+def names_clash(canon: Column) -> Column:
+    """Whether two header fields have the same canonical name, in any case."""
+    return F.size(F.array_distinct(F.transform(canon, lambda name: F.lower(name)))) < F.size(canon)
 
 
 def header_names(files: TextFiles) -> DataFrame:
     """Raw and canonical header names per file and position, and whether any two of the file ``clash``."""
-    clash = names_clash(F.col("names")).alias("clash")
+    clash = names_clash(F.col("canon")).alias("clash")
     return files.headers.select("file_name", clash, F.posexplode("names").alias("pos", "raw_name")).select(
         "file_name",
         (F.col("pos") + 1).cast("int").alias("position"),
@@ -201,8 +202,7 @@ def line_columns(
     out; :func:`header_names` reports them.
     """
     parsed = _parsed(files.lines, missing).where("kept")
-    canon = F.transform("names", lambda h: canonical_name_col(h))
-    keyed = parsed.where(~names_clash(F.col("names"))).select("file_name", "line_no", canon.alias("canon"), "values")
+    keyed = parsed.where(~names_clash(F.col("canon"))).select("file_name", "line_no", "canon", "values")
     for name in require:
         keyed = keyed.where(F.array_contains("canon", name))
     cols = {}
@@ -236,7 +236,7 @@ def feed_rejections(files: TextFiles) -> DataFrame:
         F.size("names").alias("header_count"),
         "line",
     )
-    clashing = files.headers.where(names_clash(F.col("names"))).select(
+    clashing = files.headers.where(names_clash(F.col("canon"))).select(
         "file_name",
         F.lit(1).cast("long").alias("line_no"),
         F.lit(CLASHING_HEADER).alias("reason"),
