@@ -7,6 +7,7 @@ from tillfold.operators import baskets as B
 from tillfold.operators import forecast as FC
 from tillfold.operators import segmentation as S
 from tillfold.plans import invoice_jobs, retail_run, student_jobs
+from tillfold.plans import segment_moves
 from tillfold.plans.segment_moves import yearly_segments
 from tillfold.session import read_report
 
@@ -137,3 +138,17 @@ def test_price_only_lines_forecast_their_prices(spark):
     assert [r.part for r in got] == ["train"] * 32 + ["test"] * 8 + ["forecast"] * 30
     assert {r.Sales for r in got[:40]} == {3.0} and abs(got[-1].Sales - 3.0) < 1e-6
     assert read_report(spark, "price_only_forecast_run", "customer_segments").count() == 7
+
+
+def test_segment_moves_read_each_invoice_time_once(spark, monkeypatch):
+    seen, rfm = [], segment_moves.S.rfm
+
+    def watched(lines):
+        seen.append(lines.schema["InvoiceDate"].dataType.simpleString())
+        return rfm(lines)
+
+    monkeypatch.setattr(segment_moves.S, "rfm", watched)
+    rows = [(c, f"6/{c}/{year} 9:00", 10.0 * c) for c in range(1, 7) for year in (2023, 2024)]
+    lines = spark.createDataFrame(rows, "CustomerID long, InvoiceDate string, TotalAmount double")
+    assert yearly_segments(lines, 2023, "times_test").count() == 6
+    assert seen == ["timestamp_ntz", "timestamp_ntz"]

@@ -20,8 +20,11 @@ def yearly_segments(lines: DataFrame, fit_year: int, job: str = "segment_moves")
     the customers per pair of old and new segment as ``moves``.
     """
     spark, later = lines.sparkSession, fit_year + 1
-    year = F.year(as_invoice_time(F.col("InvoiceDate"), lines.schema["InvoiceDate"].dataType))
-    before, after = (S.rfm(lines.where(year == y)).persist() for y in (fit_year, later))
+    time = as_invoice_time(F.col("InvoiceDate"), lines.schema["InvoiceDate"].dataType)
+    # Written, so that each time is read from its text once, not for every filter and feature.
+    bought = lines.select("CustomerID", time.alias("InvoiceDate"), "TotalAmount")
+    bought = write_and_reload(bought, new_work_path(spark, "purchase-times"))
+    before, after = (S.rfm(bought.where(F.year("InvoiceDate") == y)).persist() for y in (fit_year, later))
     stats = S.feature_stats(before)
     fit = S.kmeans(S.standardize_features(before, stats=stats))
     model = [(c, stats[c][0], stats[c][1], [centre[i] for centre in fit.centers]) for i, c in enumerate(S.FEATURES)]
