@@ -144,3 +144,10 @@ def test_steps_by_value_equal_steps_by_row(spark, monkeypatch, limit):
 
     out = C.by_value(df, {c: cells.where(f"cell = '{c}'").select(c) for c in ("p", "q")}, step)
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, step(df, []).collect()))
+
+
+def test_repeated_values_are_found_without_a_map_of_all_values(spark):
+    df = spark.createDataFrame([(1,), (2,), (2,), (3,), (3,), (3,), (None,), (None,), (4,)], "x long")
+    found = C.repeated_values(df, "x")
+    assert sorted((r["x"] for r in found.collect()), key=str) == [2, 3, None]
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
