@@ -152,3 +152,13 @@ def test_segment_moves_read_each_invoice_time_once(spark, monkeypatch):
     lines = spark.createDataFrame(rows, "CustomerID long, InvoiceDate string, TotalAmount double")
     assert yearly_segments(lines, 2023, "times_test").count() == 6
     assert seen == ["timestamp_ntz", "timestamp_ntz"]
+
+
+def test_segments_are_added_to_customers_without_a_shuffle(spark):
+    rows = [(i, 1 + i % 3 * 200, 1 + i % 5, float(i % 3 * 1000 + i)) for i in range(60)]
+    features = spark.createDataFrame(rows, "CustomerID long, Recency long, Frequency long, Monetary double").repartition(40)
+    got = retail_run.segment_features(features, ks=[2]).rows
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+    scaled = S.standardize_features(features)
+    expected = {r.CustomerID: r.Cluster for r in S.kmeans(scaled).labels.collect()}
+    assert {r.CustomerID: r.Cluster for r in got.collect()} == expected
