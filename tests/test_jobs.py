@@ -154,6 +154,14 @@ def test_segment_moves_read_each_invoice_time_once(spark, monkeypatch):
     assert seen == ["timestamp_ntz", "timestamp_ntz"]
 
 
+def test_price_only_forecast_reads_each_invoice_time_once(spark, monkeypatch):
+    seen, rfm, daily = [], retail_run.S.rfm, retail_run.FC.daily_sales
+    monkeypatch.setattr(retail_run.S, "rfm", lambda t: seen.append(t.schema["InvoiceDate"].dataType.simpleString()) or rfm(t))
+    monkeypatch.setattr(retail_run.FC, "daily_sales", lambda t: seen.append(t.schema["InvoiceDate"].dataType.simpleString()) or daily(t))
+    assert retail_run.price_only_forecast(spark.createDataFrame(lines(), LINES).drop("Quantity")).count() == 70
+    assert seen == ["timestamp_ntz", "timestamp_ntz"]
+
+
 def test_segments_are_added_to_customers_without_a_shuffle(spark):
     rows = [(i, 1 + i % 3 * 200, 1 + i % 5, float(i % 3 * 1000 + i)) for i in range(60)]
     features = spark.createDataFrame(rows, "CustomerID long, Recency long, Frequency long, Monetary double").repartition(40)
