@@ -162,6 +162,21 @@ def test_price_only_forecast_reads_each_invoice_time_once(spark, monkeypatch):
     assert seen == ["timestamp_ntz", "timestamp_ntz"]
 
 
+def test_audit_counts_without_keeping_columns_that_cleaning_leaves(spark, scratch, monkeypatch):
+    table = spark.createDataFrame(lines(), LINES)
+    table.write.parquet(f"{scratch}/invoice_lines.parquet")
+    clean, kept = invoice_jobs.clean_invoice_lines, []
+
+    def watched(df, **options):
+        result = clean(df, **options)
+        kept.extend(result.rows.columns)
+        return result
+
+    monkeypatch.setattr(invoice_jobs, "clean_invoice_lines", watched)
+    assert invoice_jobs.cleaning_audit(spark, scratch).first().asDict() == clean(table).audit
+    assert kept == ["ProductName", "Quantity", "UnitPrice", "shipping", "store", "note", "TotalAmount"]
+
+
 def test_segments_are_added_to_customers_without_a_shuffle(spark):
     rows = [(i, 1 + i % 3 * 200, 1 + i % 5, float(i % 3 * 1000 + i)) for i in range(60)]
     features = spark.createDataFrame(rows, "CustomerID long, Recency long, Frequency long, Monetary double").repartition(40)
