@@ -162,6 +162,15 @@ def test_price_only_forecast_reads_each_invoice_time_once(spark, monkeypatch):
     assert seen == ["timestamp_ntz", "timestamp_ntz"]
 
 
+def test_revenue_forecast_gets_times_and_only_columns_it_needs(spark, scratch, monkeypatch):
+    spark.createDataFrame(lines(), LINES).write.parquet(f"{scratch}/invoice_lines.parquet")
+    seen, daily = [], retail_run.FC.daily_sales
+    monkeypatch.setattr(retail_run.FC, "daily_sales", lambda t: seen.append(dict(t.dtypes)) or daily(t))
+    got = retail_run.revenue_forecast_job(spark, scratch).orderBy("Date").collect()
+    assert len(got) == 30 and got[0].Date == dt.date(2024, 2, 10)
+    assert seen == [{"InvoiceDate": "timestamp_ntz", "TotalAmount": "double"}]
+
+
 def test_audit_counts_without_keeping_columns_that_cleaning_leaves(spark, scratch, monkeypatch):
     table = spark.createDataFrame(lines(), LINES)
     table.write.parquet(f"{scratch}/invoice_lines.parquet")
