@@ -67,6 +67,16 @@ def test_old_lines_land_whatever_order_files_are_read_in(spark, scratch):
     assert {r["Date"].day: r["Sales"] for r in IS.daily_revenue_table(spark, days).collect()} == {d: 32.0 for d in range(1, 26)}
 
 
+def test_lines_are_compared_with_those_of_the_same_hours_only(spark):
+    """A batch of two files from the first and the last day, with days in between that landed before."""
+    landed = [(i, 1, None, 1, 1.0, _t(1 + i, 9 + i % 2)) for i in range(20)] + [(99, 1, None, 1, 1.0, None)]
+    landed = spark.createDataFrame(landed, SCHEMA)
+    batch = spark.createDataFrame([(0, 1, None, 1, 1.0, _t(1)), (50, 1, None, 1, 1.0, _t(20, 10)), (50, 1, None, 1, 1.0, _t(20, 10))], SCHEMA)
+    assert sorted(r["InvoiceNo"] for r in IS.arrived_with(landed, batch).collect()) == [0, 19]
+    timeless = batch.unionByName(landed.where("received_at IS NULL"))
+    assert sorted(r["InvoiceNo"] for r in IS.arrived_with(landed, timeless).collect()) == [0, 19, 99]
+
+
 def test_feed_stream_resumes_without_repeating_files(spark, scratch):
     folder, target, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ckpt"))
     os.makedirs(folder)
